@@ -1,0 +1,21 @@
+"""Size-checked broadcasting.
+
+A side is broadcast only after its row count is measured below a bound;
+otherwise the join stays a shuffle join, where adaptive execution can still
+split skewed partitions.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
+
+    The count runs one small aggregate over an already-reduced side; only a
+    single number reaches the driver.
+    """
+    n = df.count()
+    return F.broadcast(df) if n <= max_rows else df
