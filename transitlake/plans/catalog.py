@@ -9,15 +9,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from transitlake.operators import forecast as fc
 from transitlake.operators import live_reports as lr
 from transitlake.operators import mart_reports as mr
 from transitlake.operators import marts
+from transitlake.operators import quality as qc
 from transitlake.operators import schedule as sch
+from transitlake.operators import snapshot_reports as srp
+from transitlake.operators import snapshots as snap
 from transitlake.operators import timetable as tt
 from transitlake.operators import timetable_reports as trp
 from transitlake.operators.headways import headways as headway_gaps
 from transitlake.plans.inputs import DEFAULT_AS_OF, staged_live, staged_timetable
 from transitlake.sources import gtfs
+from transitlake.sources import snapshots as snap_src
 from transitlake.sources.tables import read_table
 
 AS_OF = DEFAULT_AS_OF
@@ -273,3 +278,152 @@ def grade_routes(spark, folder):
 
 def agency_comparison(spark, folder):
     return trp.agency_comparison(_route_health(spark, folder))
+
+
+# --- snapshots ---------------------------------------------------------------
+
+def _files(spark, folder):
+    return read_table(spark, folder, "snapshot_files")
+
+
+def land_snapshots(spark, folder):
+    return snap_src.land_snapshots(_files(spark, folder))
+
+
+def normalize_snapshots(spark, folder):
+    return snap.normalize_snapshots(_files(spark, folder))
+
+
+def flatten_departures(spark, folder):
+    return snap.flatten_departures(_files(spark, folder))
+
+
+def flatten_stops(spark, folder):
+    return snap.flatten_stops(_files(spark, folder))
+
+
+def flatten_alerts(spark, folder):
+    return snap.flatten_alerts(_files(spark, folder))
+
+
+def departure_events(spark, folder):
+    return snap.departure_events(_files(spark, folder))
+
+
+def snapshots_to_entities(spark, folder):
+    return snap.snapshots_to_entities(_files(spark, folder))
+
+
+def latest_routes(spark, folder):
+    return snap.latest_routes(_files(spark, folder))
+
+
+def discover_stops(spark, folder):
+    return snap.discover_stops(_files(spark, folder))
+
+
+def bucket_stops_by_agency(spark, folder):
+    return snap.bucket_stops_by_agency(_files(spark, folder))
+
+
+def snapshot_summary(spark, folder):
+    return snap.snapshot_summary(_files(spark, folder))
+
+
+def recent_alerts(spark, folder):
+    return snap.recent_alerts(snap.flatten_alerts(_files(spark, folder)), AS_OF)
+
+
+def route_reliability_lookup(spark, folder):
+    return srp.route_reliability_lookup(snap.latest_routes(_files(spark, folder)),
+                                        marts.reliability_metrics(staged_live(spark, folder)))
+
+
+def observed_route_health(spark, folder):
+    return srp.observed_route_health(snap.latest_routes(_files(spark, folder)),
+                                     staged_live(spark, folder))
+
+
+def stop_activity(spark, folder):
+    return srp.stop_activity(snap.discover_stops(_files(spark, folder)), staged_live(spark, folder))
+
+
+# --- quality -----------------------------------------------------------------
+
+def timetable_checks(spark, folder):
+    t = staged_timetable(spark, folder, AS_OF)
+    return qc.timetable_checks(t.stops, t.routes, t.trips, t.stop_times)
+
+
+def live_checks(spark, folder):
+    return qc.live_checks(staged_live(spark, folder), snap.flatten_departures(_files(spark, folder)))
+
+
+def mart_checks(spark, folder):
+    rel, dem, crowd, rev = all_marts(spark, folder)
+    return qc.mart_checks(rel, dem, rev, marts.decision_support(rel, dem, crowd, rev))
+
+
+def check_unique(spark, folder):
+    t = staged_timetable(spark, folder, AS_OF)
+    return qc.check_unique(t.routes, t.trips)
+
+
+def check_references(spark, folder):
+    t = staged_timetable(spark, folder, AS_OF)
+    return qc.check_references(t.routes, t.trips, t.stop_times, t.stops)
+
+
+# Tables an installation is expected to hold, as audited by ``audit_tables``.
+EXPECTED_TABLES = (
+    "feed_archives", "gtfs_stops", "gtfs_routes", "gtfs_trips", "gtfs_stop_times",
+    "gtfs_calendar", "gtfs_calendar_dates", "live_departures", "polled_departures",
+    "snapshot_files", "load_history", "service_alerts", "published_forecasts",
+)
+
+
+def audit_tables(spark, folder):
+    return qc.audit_tables(spark, folder, EXPECTED_TABLES)
+
+
+# --- forecasts ---------------------------------------------------------------
+
+def delay_training_series(spark, folder):
+    return fc.delay_training_series(staged_live(spark, folder), AS_OF)
+
+
+def demand_training_series(spark, folder):
+    return fc.demand_training_series(route_performance(spark, folder), AS_OF)
+
+
+def daily_delay_history(spark, folder):
+    return fc.daily_delay_history(staged_live(spark, folder), AS_OF)
+
+
+def demand_forecast(spark, folder):
+    return fc.demand_forecast(expand_schedule(spark, folder), AS_OF)
+
+
+def delay_forecast(spark, folder):
+    return fc.delay_forecast(delay_training_series(spark, folder), AS_OF)
+
+
+def hourly_demand_forecast(spark, folder):
+    return fc.hourly_demand_forecast(spark, staged_live(spark, folder), AS_OF)
+
+
+def hourly_delay_forecast(spark, folder):
+    return fc.hourly_delay_forecast(staged_live(spark, folder), AS_OF)
+
+
+def publish_forecast(spark, folder):
+    routes = staged_timetable(spark, folder, AS_OF).routes
+    return fc.publish_forecast(demand_forecast(spark, folder), routes, None, "demand", AS_OF)
+
+
+def forecast_window(spark, folder):
+    return fc.forecast_window(publish_forecast(spark, folder), AS_OF)
+
+
+def forecast_rollup(spark, folder):
+    return fc.forecast_rollup(publish_forecast(spark, folder))
