@@ -20,10 +20,16 @@ from transitlake.operators import snapshots as snap
 from transitlake.operators import timetable as tt
 from transitlake.operators import timetable_reports as trp
 from transitlake.operators.headways import headways as headway_gaps
-from transitlake.plans.inputs import DEFAULT_AS_OF, staged_live, staged_timetable
+from transitlake.plans import jobs
+from transitlake.plans.inputs import (DEFAULT_AS_OF, landed_timetable, staged_live,
+                                      staged_timetable)
+from transitlake.session import new_run_folder
+from transitlake.sources import archives as arc
 from transitlake.sources import gtfs
 from transitlake.sources import snapshots as snap_src
 from transitlake.sources.tables import read_table
+from transitlake.sources.versioned import write_version
+from transitlake.streaming import codec
 
 AS_OF = DEFAULT_AS_OF
 
@@ -422,8 +428,94 @@ def publish_forecast(spark, folder):
 
 
 def forecast_window(spark, folder):
-    return fc.forecast_window(publish_forecast(spark, folder), AS_OF)
+    return fc.forecast_window(demand_forecast_refresh(spark, folder), AS_OF)
 
 
 def forecast_rollup(spark, folder):
-    return fc.forecast_rollup(publish_forecast(spark, folder))
+    return fc.forecast_rollup(demand_forecast_refresh(spark, folder))
+
+
+# --- feed archives -----------------------------------------------------------
+
+def gtfs_archive_validation(spark, folder):
+    return arc.validate_archives(read_table(spark, folder, "feed_archives"))
+
+
+def gtfs_archive_read(spark, folder):
+    return arc.read_archive_member(read_table(spark, folder, "feed_archives"))
+
+
+def gtfs_archive_extract(spark, folder):
+    return jobs.extract_archives_job(spark, folder, new_run_folder(spark, "archive-extract"), AS_OF)
+
+
+# --- jobs that write their outputs -------------------------------------------
+
+def archive_snapshots(spark, folder):
+    return jobs.archive_snapshots_job(spark, folder, new_run_folder(spark, "archive-snapshots"))
+
+
+def feeds_to_load(spark, folder):
+    return jobs.feeds_to_load(land_gtfs_stops(spark, folder),
+                              read_table(spark, folder, "load_history"))
+
+
+def load_history_upsert(spark, folder):
+    landed = landed_timetable(spark, folder, AS_OF)
+    out = new_run_folder(spark, "load-history")
+    merged = jobs.load_history_upsert(landed, read_table(spark, folder, "load_history"), AS_OF)
+    return write_version(merged, out + "/load_history")
+
+
+def timetable_refresh(spark, folder):
+    return jobs.timetable_refresh(spark, folder, new_run_folder(spark, "timetable-refresh"), AS_OF)
+
+
+def export_route_report(spark, folder):
+    return jobs.route_report_job(spark, folder, new_run_folder(spark, "route-report"), AS_OF)
+
+
+def analytics_refresh(spark, folder):
+    return jobs.analytics_refresh(spark, folder, new_run_folder(spark, "analytics-refresh"))
+
+
+def promote_recent(spark, folder):
+    return jobs.promote_recent_job(spark, folder, new_run_folder(spark, "promote-recent"), AS_OF)
+
+
+def polled_insert_if_absent(spark, folder):
+    return jobs.polled_insert_job(spark, folder, new_run_folder(spark, "polled-insert"))
+
+
+def encode_events(spark, folder):
+    return codec.encode_events(read_table(spark, folder, "live_departures"))
+
+
+def decode_events(spark, folder):
+    return jobs.decode_events_job(spark, folder, new_run_folder(spark, "decode-events"))
+
+
+def prediction_changes(spark, folder):
+    return jobs.prediction_changes_job(spark, folder, new_run_folder(spark, "prediction-changes"))
+
+
+def land_stream(spark, folder):
+    return jobs.land_stream_job(spark, folder, new_run_folder(spark, "land-stream"))
+
+
+def live_ingest(spark, folder):
+    return jobs.live_ingest(spark, folder, new_run_folder(spark, "live-ingest"))
+
+
+def refresh_marts(spark, folder):
+    return jobs.refresh_marts_job(spark, folder, new_run_folder(spark, "refresh-marts"))
+
+
+def demand_forecast_refresh(spark, folder):
+    return jobs.demand_forecast_refresh(spark, folder, new_run_folder(spark, "demand-forecast"),
+                                        AS_OF)
+
+
+def delay_forecast_refresh(spark, folder):
+    return jobs.delay_forecast_refresh(spark, folder, new_run_folder(spark, "delay-forecast"),
+                                       AS_OF)
