@@ -423,8 +423,8 @@ def hourly_delay_forecast(spark, folder):
 
 
 def publish_forecast(spark, folder):
-    routes = staged_timetable(spark, folder, AS_OF).routes
-    return fc.publish_forecast(demand_forecast(spark, folder), routes, None, "demand", AS_OF)
+    return jobs.publish_forecasts_job(spark, folder, new_run_folder(spark, "publish-forecast"),
+                                      AS_OF)
 
 
 def forecast_window(spark, folder):

@@ -231,7 +231,10 @@ def land_stream_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
     for q in landing.land_stream(records, _p(out, "landed"), _p(out, "rejects"),
                                  _p(out, "checkpoints")):
         q.awaitTermination()
-    return spark.read.parquet(_p(out, "landed"))
+    return spark.read.parquet(_p(out, "landed")).select(
+        "id", "timestamp", "global_stop_id", "global_route_id", "scheduled_departure_time",
+        "departure_time", "is_real_time", "trip_search_key", "delay_seconds", "consumed_at",
+        "load_date")
 
 
 def decode_events_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
@@ -318,6 +321,24 @@ def delay_forecast_refresh(spark: SparkSession, folder: str, out: str,
                             "predicted_avg_delay", "lower_bound", "upper_bound")
 
 
+def publish_forecasts_job(spark: SparkSession, folder: str, out: str,
+                          as_of: _dt.datetime) -> DataFrame:
+    """Publish this run's demand and delay forecasts into one published table."""
+    from transitlake.plans.inputs import staged_timetable
+    t = staged_timetable(spark, folder, as_of)
+    dates = sch.service_dates(read_table(spark, folder, "gtfs_calendar"),
+                              read_table(spark, folder, "gtfs_calendar_dates"))
+    demand = fc.demand_forecast(sch.expand_schedule(t.stop_times, t.trips, dates, as_of), as_of)
+    staged = stage_live_departures(read_table(spark, folder, "live_departures"))
+    delay = fc.delay_forecast(fc.delay_training_series(staged, as_of), as_of)
+    routes = snap.latest_routes(read_table(spark, folder, "snapshot_files"))
+    root = _p(out, "published_forecasts")
+    existing = read_current(spark, root)
+    rows = fc.publish_forecast(demand, t.routes, existing, "demand", as_of).unionByName(
+        fc.publish_forecast(delay, routes, None, "delay", as_of))
+    return write_version(rows, root)
+
+
 def route_report_job(spark: SparkSession, folder: str, out: str, as_of: _dt.datetime) -> DataFrame:
     from transitlake.plans.inputs import staged_timetable
     t = staged_timetable(spark, folder, as_of)
