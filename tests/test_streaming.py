@@ -66,19 +66,38 @@ def test_change_filter_stream_across_batches_and_restart(spark, scratch):
 
     def run():
         stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
-        q = (changes.prediction_changes_stream(stream).writeStream.format("parquet")
-             .option("checkpointLocation", ckpt).trigger(availableNow=True).start(out))
-        q.awaitTermination()
+        changes.write_change_log(stream, out, ckpt)
 
     live_df(spark, rows[:2]).coalesce(1).write.mode("append").parquet(src)
     live_df(spark, rows[2:4]).coalesce(1).write.mode("append").parquet(src)
     run()
     live_df(spark, rows[4:]).coalesce(1).write.mode("append").parquet(src)
     run()  # restarted from the checkpoint
-    got = [r["departure_time"] for r in spark.read.parquet(out).orderBy("consumed_at").collect()]
+    result = changes.changes_from_log(spark.read.parquet(out))
+    got = [r["departure_time"] for r in result.orderBy("consumed_at").collect()]
     assert got == [a, b, a, b]
 
 
+def test_change_filter_stream_with_late_message(spark, scratch):
+    # A message observed before the others of its key arrives in a later batch:
+    # it is inserted in place and its successor's verdict is retracted.
+    a, b = BASE_EPOCH, BASE_EPOCH + 60
+    early = live_row("late", BASE_EPOCH, 0, actual=a, consumed=_dt.datetime(2026, 3, 2, 9, 0),
+                     timestamp="2026-03-02T07:00:00")
+    rows = _changes_rows([a, b]) + [early]
+    src = os.path.join(scratch, "landing")
+    schema = live_df(spark, rows[:1]).schema
+    live_df(spark, rows[:2]).coalesce(1).write.mode("append").parquet(src)
+    live_df(spark, rows[2:]).coalesce(1).write.mode("append").parquet(src)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
+    changes.write_change_log(stream, out, ckpt)
+    got = changes.changes_from_log(spark.read.parquet(out))
+    expected = changes.prediction_changes_batch(live_df(spark, rows))
+    assert sorted(got.collect()) == sorted(expected.collect())
+    assert {r["id"] for r in got.collect()} == {"late", "c1"}
+
+
 def test_land_stream_exactly_once_after_restart(spark, scratch):
     rows = [live_row(f"l{i}", BASE_EPOCH + i, i) for i in range(6)]
     topic = os.path.join(scratch, "topic")

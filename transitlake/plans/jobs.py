@@ -216,11 +216,8 @@ def prediction_changes_job(spark: SparkSession, folder: str, out: str) -> DataFr
     publish_landing(live, _p(out, "landing"))
     stream = spark.readStream.schema(live.schema).option("maxFilesPerTrigger", 1) \
         .parquet(_p(out, "landing"))
-    q = (changes.prediction_changes_stream(stream).writeStream.format("parquet")
-         .option("checkpointLocation", _p(out, "checkpoints/changes"))
-         .trigger(availableNow=True).start(_p(out, "changes")))
-    q.awaitTermination()
-    return spark.read.parquet(_p(out, "changes"))
+    changes.write_change_log(stream, _p(out, "change_log"), _p(out, "checkpoints/changes"))
+    return changes.changes_from_log(spark.read.parquet(_p(out, "change_log")))
 
 
 def land_stream_job(spark: SparkSession, folder: str, out: str) -> DataFrame:

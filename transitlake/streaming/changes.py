@@ -1,19 +1,32 @@
 """Prediction change filter.
 
 A live message is passed on only when its predicted departure differs from
-the last one seen for the same (stop, trip key); predictions A, A, B, A pass
+the previous one for the same (stop, trip key); predictions A, A, B, A pass
 A, B, A, so deduplication would be wrong.  Within a key, messages are
 ordered by the instant in ``timestamp``, then ``consumed_at``, then ``id``.
 
-The streaming form keeps the last prediction per key in
-``applyInPandasWithState``; each key's rows of a micro-batch are sorted
-before comparing, and a key's state expires a day after its scheduled
-departure (event time: the watermark on ``consumed_at``).  The batch form is
-a ``lag`` over the same ordering.
+Batch form: a ``lag`` over that ordering.
+
+Streaming form: ``applyInPandasWithState`` keeps, per key, the sorted
+messages seen so far with their current verdict.  A message that arrives
+late (ordered before messages already seen) is inserted in place and every
+verdict of the key is recomputed; messages whose verdict changes are written
+to an append-only log as emit or retract records with a per-key sequence
+number.  The filter's result is the latest record of each message with
+``emit`` true (``changes_from_log``), which equals the batch result whatever
+the micro-batch boundaries or restarts.  No watermark is used, so no late
+message is dropped by lateness.  State expiry runs on an event-time timeout
+over each micro-batch's arrival time (a watermark on the batch clock, which
+no row of the current batch is ever behind): a key expires once the stream
+clock has passed both a day after its latest scheduled departure and a day
+after its last message, and a message for an expired key starts the key
+afresh.  Because the clock only advances with data, a run over everything
+available (``availableNow``) ends once the input is consumed.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -31,6 +44,10 @@ CHANGE_COLUMNS = ("id", "timestamp", "global_stop_id", "global_route_id", "trip_
 STATE_TTL_MS = 24 * 3600 * 1000
 
 
+def _micros(c):
+    return F.timestamp_diff("MICROSECOND", epoch_ntz(), c)
+
+
 def _ordered(events: DataFrame) -> DataFrame:
     return events.select(*CHANGE_COLUMNS, "scheduled_departure_time") \
         .withColumn("_instant", parse_iso("timestamp"))
@@ -41,60 +58,138 @@ def prediction_changes_batch(events: DataFrame) -> DataFrame:
     e = _ordered(events)
     w = Window.partitionBy("global_stop_id", "trip_search_key").orderBy(
         F.col("_instant").asc_nulls_first(), F.col("consumed_at").asc_nulls_first(),
-        F.col("id").asc_nulls_first())
+        F.col("id").asc_nulls_first(), F.col("departure_time").asc_nulls_first())
     prev = F.lag("departure_time").over(w)
     return e.withColumn("_prev", prev).filter(~F.col("departure_time").eqNullSafe(F.col("_prev"))) \
         .select(*CHANGE_COLUMNS)
 
 
-_OUT = T.StructType([
+LOG_SCHEMA = T.StructType([
     T.StructField("id", T.StringType()),
     T.StructField("timestamp", T.StringType()),
     T.StructField("global_stop_id", T.StringType()),
     T.StructField("global_route_id", T.StringType()),
     T.StructField("trip_search_key", T.StringType()),
     T.StructField("departure_time", T.LongType()),
-    T.StructField("consumed_at", T.TimestampNTZType()),
+    T.StructField("consumed_us", T.LongType()),
+    T.StructField("copy", T.IntegerType()),
+    T.StructField("emit", T.BooleanType()),
+    T.StructField("seq", T.LongType()),
 ])
 
 _STATE = T.StructType([
-    T.StructField("has_last", T.BooleanType()),
-    T.StructField("last_departure", T.LongType()),
+    T.StructField("history", T.StringType()),
+    T.StructField("seq", T.LongType()),
     T.StructField("expire_ms", T.LongType()),
 ])
 
+_FIELDS = ("instant", "consumed", "id", "dep", "timestamp", "stop", "route", "trip")
+
+
+def _none(v):
+    if v is None:
+        return None
+    if not isinstance(v, str) and pd.isna(v):
+        return None
+    return v
+
+
+def _sort_key(r):
+    def part(v):
+        return (0, 0) if v is None else (1, v)
+    return (part(r["instant"]), part(r["consumed"]), part(r["id"]), part(r["dep"]))
+
 
 def _changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     if state.hasTimedOut:
         state.remove()
         return
     if state.exists:
-        has_last, last, expire_ms = state.get
+        history_text, seq, expire_ms = state.get
+        history = json.loads(history_text)
     else:
-        has_last, last, expire_ms = False, None, 0
+        history, seq, expire_ms = [], 0, 0
     pdf = pd.concat(list(batches), ignore_index=True)
-    pdf = pdf.sort_values(["_instant", "consumed_at", "id"], na_position="first", kind="mergesort")
-    keep = []
-    for dep in pdf["departure_time"]:
-        cur = None if pd.isna(dep) else int(dep)
-        prev = last if has_last else None
-        keep.append(cur != prev)
-        has_last, last = True, cur
-    sched = pd.to_numeric(pdf["scheduled_departure_time"], errors="coerce").max()
-    if not pd.isna(sched):
-        expire_ms = max(int(expire_ms or 0), int(sched) * 1000 + STATE_TTL_MS)
-    watermark = state.getCurrentWatermarkMs()
-    state.update((has_last, last, int(expire_ms)))
-    state.setTimeoutTimestamp(max(int(expire_ms), int(watermark) + STATE_TTL_MS))
-    out = pdf[keep]
-    if len(out):
-        yield out[list(_OUT.names)]
-
-
-def prediction_changes_stream(events: DataFrame, watermark: str = "6 hours") -> DataFrame:
-    """Streaming change filter over a stream of landed live messages."""
+    sched_max = None
+    arrived_ms = int(pdf["arrived_ms"].max())
+    for rec in pdf.itertuples(index=False):
+        dep = _none(rec.departure_time)
+        row = {
+            "instant": _none(rec.instant_us), "consumed": _none(rec.consumed_us),
+            "id": _none(rec.id), "dep": None if dep is None else int(dep),
+            "timestamp": _none(rec.timestamp), "stop": _none(rec.global_stop_id),
+            "route": _none(rec.global_route_id), "trip": _none(rec.trip_search_key),
+            "emit": False, "new": True,
+        }
+        for f in ("instant", "consumed"):
+            if row[f] is not None:
+                row[f] = int(row[f])
+        history.append(row)
+        s = _none(rec.scheduled_departure_time)
+        if s is not None:
+            sched_max = int(s) if sched_max is None else max(sched_max, int(s))
+    history.sort(key=_sort_key)
+    seq += 1
+    out = []
+    copies: dict[tuple, int] = {}
+    prev = None
+    for r in history:
+        identity = tuple(r[f] for f in _FIELDS)
+        r["copy"] = copies.get(identity, 0)
+        copies[identity] = r["copy"] + 1
+        verdict = r["dep"] != prev
+        prev = r["dep"]
+        is_new = r.pop("new", False)
+        if verdict != r["emit"] or (is_new and verdict):
+            out.append((r["id"], r["timestamp"], r["stop"], r["route"], r["trip"], r["dep"],
+                        r["consumed"], r["copy"], verdict, seq))
+        r["emit"] = verdict
+    if sched_max is not None:
+        expire_ms = max(int(expire_ms or 0), sched_max * 1000 + STATE_TTL_MS)
+    expire_ms = max(int(expire_ms or 0), arrived_ms + STATE_TTL_MS)
+    state.update((json.dumps(history), seq, int(expire_ms)))
+    state.setTimeoutTimestamp(int(expire_ms))
+    if out:
+        frame = pd.DataFrame(out, columns=list(LOG_SCHEMA.names))
+        frame["departure_time"] = frame["departure_time"].astype("Int64")
+        frame["consumed_us"] = frame["consumed_us"].astype("Int64")
+        yield frame
+
+
+def prediction_change_log(events: DataFrame) -> DataFrame:
+    """Streaming emit/retract log of the change filter over landed messages."""
     ship_package(events.sparkSession)
-    instant = F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch_ntz(), F.col("consumed_at")))
-    e = _ordered(events).withColumn("_event", instant).withWatermark("_event", watermark)
+    e = _ordered(events).select(
+        *CHANGE_COLUMNS, "scheduled_departure_time",
+        _micros(F.col("_instant")).alias("instant_us"),
+        _micros(F.col("consumed_at")).alias("consumed_us"),
+        F.current_timestamp().alias("_arrived"),
+        F.unix_millis(F.current_timestamp()).alias("arrived_ms")).withWatermark("_arrived", "0 seconds")
     return e.groupBy("global_stop_id", "trip_search_key").applyInPandasWithState(
-        _changes, _OUT, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
+        _changes, LOG_SCHEMA, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
+
+
+def changes_from_log(log: DataFrame) -> DataFrame:
+    """Messages whose latest log record is an emit, as unchanged input rows."""
+    identity = ["id", "timestamp", "global_stop_id", "global_route_id", "trip_search_key",
+                "departure_time", "consumed_us", "copy"]
+    latest = log.groupBy(*identity).agg(F.max_by("emit", "seq").alias("emit"))
+    return latest.filter("emit").select(
+        "id", "timestamp", "global_stop_id", "global_route_id", "trip_search_key",
+        "departure_time",
+        F.timestamp_add("MICROSECOND", F.col("consumed_us"), epoch_ntz()).alias("consumed_at"))
+
+
+
+def write_change_log(events: DataFrame, path: str, checkpoint: str, available_now: bool = True):
+    """Start the change-log query; with ``available_now`` it runs to completion.
+
+    A later start with the same checkpoint resumes where the last one stopped.
+    """
+    writer = (prediction_change_log(events).writeStream.format("parquet")
+              .option("checkpointLocation", checkpoint).outputMode("append"))
+    if available_now:
+        q = writer.trigger(availableNow=True).start(path)
+        q.awaitTermination()
+        return q
+    return writer.start(path)
