@@ -407,7 +407,9 @@ def daily_delay_history(spark, folder):
 
 
 def demand_forecast(spark, folder):
-    return fc.demand_forecast(expand_schedule(spark, folder), AS_OF)
+    t = staged_timetable(spark, folder, AS_OF)
+    return fc.demand_forecast(sch.daily_scheduled_departures(
+        t.stop_times, t.trips, service_dates(spark, folder), AS_OF), AS_OF)
 
 
 def delay_forecast(spark, folder):

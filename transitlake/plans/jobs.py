@@ -293,8 +293,8 @@ def demand_forecast_refresh(spark: SparkSession, folder: str, out: str,
     t = staged_timetable(spark, folder, as_of)
     dates = sch.service_dates(read_table(spark, folder, "gtfs_calendar"),
                               read_table(spark, folder, "gtfs_calendar_dates"))
-    expanded = sch.expand_schedule(t.stop_times, t.trips, dates, as_of)
-    series = write_version(fc.daily_schedule_series(expanded), _p(out, "demand_training"))
+    series = write_version(sch.daily_scheduled_departures(t.stop_times, t.trips, dates, as_of),
+                           _p(out, "demand_training"))
     forecast = fc.fit_and_forecast(series, ["agency", "route_id"], as_of, floor_zero=True)
     root = _p(out, "published_demand")
     published = write_version(
@@ -325,7 +325,8 @@ def publish_forecasts_job(spark: SparkSession, folder: str, out: str,
     t = staged_timetable(spark, folder, as_of)
     dates = sch.service_dates(read_table(spark, folder, "gtfs_calendar"),
                               read_table(spark, folder, "gtfs_calendar_dates"))
-    demand = fc.demand_forecast(sch.expand_schedule(t.stop_times, t.trips, dates, as_of), as_of)
+    demand = fc.demand_forecast(
+        sch.daily_scheduled_departures(t.stop_times, t.trips, dates, as_of), as_of)
     staged = stage_live_departures(read_table(spark, folder, "live_departures"))
     delay = fc.delay_forecast(fc.delay_training_series(staged, as_of), as_of)
     routes = snap.latest_routes(read_table(spark, folder, "snapshot_files"))
