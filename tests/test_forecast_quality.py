@@ -74,3 +74,53 @@ def test_orphans_and_duplicates(spark):
     assert refs == {("trip_route", "t2"), ("stop_time_trip", "tX|s1|2"), ("stop_time_stop", "t1|sX|3")}
     dup = {(r["table_name"], r["key_name"], r["key_value"]) for r in qc.check_unique(routes, trips).collect()}
     assert dup == {("routes", "route_id", "1"), ("trips", "trip_id", "t1")}
+
+
+def _brute_force_forecast(points, as_of_date, horizon=7, z=1.96):
+    """Least squares, weekday mean residuals and residual spread, point by point."""
+    pts = [(d, v) for d, v in points if v is not None]
+    if len(pts) < 3:
+        return {}
+    d0 = min(d for d, _ in pts)
+    ts = [(d - d0).days for d, _ in pts]
+    ys = [v for _, v in pts]
+    n = len(pts)
+    tm, ym = sum(ts) / n, sum(ys) / n
+    stt = sum((t - tm) ** 2 for t in ts)
+    b = sum((t - tm) * (y - ym) for t, y in zip(ts, ys)) / stt if stt > 0 else 0.0
+    a = ym - b * tm
+    res = {}
+    for (d, _), t, y in zip(pts, ts, ys):
+        res.setdefault(d.isoweekday() % 7, []).append(y - a - b * t)
+    effect = {wd: sum(r) / len(r) for wd, r in res.items()}
+    rest = [y - a - b * t - effect[d.isoweekday() % 7] for (d, _), t, y in zip(pts, ts, ys)]
+    sd = 0.0 if n <= 2 else (sum(r * r for r in rest) / (n - 1)) ** 0.5
+    out = {}
+    for i in range(horizon):
+        f = as_of_date + _dt.timedelta(days=i)
+        p = a + b * (f - d0).days + effect.get(f.isoweekday() % 7, 0.0)
+        out[f] = (p, p - z * sd, p + z * sd)
+    return out
+
+
+def test_fit_matches_a_brute_force_fit(spark):
+    start = _dt.date(2026, 2, 1)
+    raw = {
+        "noisy": [(start + _dt.timedelta(days=i), 50 + 0.7 * i + ((i * 37) % 11) - 5)
+                  for i in range(0, 50, 1)],
+        "gaps": [(start + _dt.timedelta(days=i), float(i % 5)) for i in (0, 3, 4, 9, 20, 21)],
+        "one_weekday": [(start + _dt.timedelta(days=7 * i), 10.0 + i) for i in range(5)],
+        "with_null": [(start, 4.0), (start + _dt.timedelta(days=1), None),
+                      (start + _dt.timedelta(days=2), 6.0), (start + _dt.timedelta(days=5), 9.0)],
+        "two_points": [(start, 1.0), (start + _dt.timedelta(days=1), 3.0),
+                       (start + _dt.timedelta(days=2), None)],
+    }
+    rows = [(k, d, v) for k, pts in raw.items() for d, v in pts]
+    df = spark.createDataFrame(rows, "series string, date date, value double")
+    got = {(r["series"], r["forecast_date"]): (r["prediction"], r["lower_bound"], r["upper_bound"])
+           for r in fc.fit_and_forecast(df, ["series"], AS_OF).collect()}
+    want = {(k, f): v for k, pts in raw.items()
+            for f, v in _brute_force_forecast(pts, AS_OF.date()).items()}
+    assert got.keys() == want.keys()
+    for key, vals in want.items():
+        assert got[key] == pytest.approx(vals, rel=1e-9, abs=1e-9)
