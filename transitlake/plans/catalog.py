@@ -69,8 +69,12 @@ def revenue_metrics(spark, folder):
 
 
 def all_marts(spark, folder):
-    st = staged_live(spark, folder)
-    rel = marts.reliability_metrics(st)
+    # Each mart reads different columns of the staged table, and revenue
+    # reads the reliability mart, so without written copies the staging
+    # shuffle would run once per mart and the headway window twice.
+    run = new_run_folder(spark, "marts")
+    st = write_version(staged_live(spark, folder), run + "/staged_live")
+    rel = write_version(marts.reliability_metrics(st), run + "/reliability_metrics")
     return rel, marts.demand_metrics(st), marts.crowding_metrics(st), marts.revenue_metrics(rel)
 
 
