@@ -150,3 +150,53 @@ def test_streaming_refresh_equals_batch_with_late_events(spark, scratch):
     exp_dem = marts.demand_metrics(staged)
     got_dem = refresh.read_mart(spark, root, "demand").select(*exp_dem.columns)
     assert sorted(got_dem.collect()) == sorted(exp_dem.collect())
+
+
+def _brute_force_changes(rows):
+    """Sort each key's messages and compare every prediction with the one before."""
+    def instant(text):
+        if text is None:
+            return None
+        return _dt.datetime.fromisoformat(text.replace("Z", "+00:00")).replace(tzinfo=None)
+
+    def nulls_first(v):
+        return (0, 0) if v is None else (1, v)
+
+    by_key = {}
+    for r in rows:
+        by_key.setdefault((r["global_stop_id"], r["trip_search_key"]), []).append(r)
+    out = []
+    for msgs in by_key.values():
+        msgs.sort(key=lambda r: (nulls_first(instant(r["timestamp"])),
+                                 nulls_first(r["consumed_at"]), nulls_first(r["id"]),
+                                 nulls_first(r["departure_time"])))
+        prev = None
+        for r in msgs:
+            if r["departure_time"] != prev:
+                out.append((r["id"], r["departure_time"]))
+            prev = r["departure_time"]
+    return sorted(out, key=str)
+
+
+def test_change_filter_batch_across_hours_and_null_keys(spark):
+    a, b = BASE_EPOCH, BASE_EPOCH + 60
+    rows = []
+    start = _dt.datetime(2026, 3, 2, 7, 50)
+    preds = [a, a, b, b, None, a, a, b, a, a, None, None, b]
+    for i, p in enumerate(preds):
+        ts = start + _dt.timedelta(minutes=7 * i)  # crosses several hour boundaries
+        for trip in ("t1", None):
+            rows.append(live_row(f"m{i}{trip}", BASE_EPOCH if p else None, 0, actual=p,
+                                 consumed=ts, trip=trip,
+                                 timestamp=ts.isoformat() + ("Z" if i % 3 else "")))
+    # A message without a timestamp sorts first; a repeated message; an empty hour in between.
+    early = live_row("early", BASE_EPOCH, 0, actual=b, consumed=start)
+    rows.append((early[0], None) + early[2:])
+    rows.append(rows[0])
+    late = start + _dt.timedelta(hours=5)
+    rows.append(live_row("after_gap", BASE_EPOCH, 0, actual=b, consumed=late,
+                         timestamp=late.isoformat()))
+    df = live_df(spark, rows)
+    got = sorted(((r["id"], r["departure_time"])
+                  for r in changes.prediction_changes_batch(df).collect()), key=str)
+    assert got == _brute_force_changes([r.asDict() for r in df.collect()])

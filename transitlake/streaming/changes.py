@@ -5,7 +5,8 @@ the previous one for the same (stop, trip key); predictions A, A, B, A pass
 A, B, A, so deduplication would be wrong.  Within a key, messages are
 ordered by the instant in ``timestamp``, then ``consumed_at``, then ``id``.
 
-Batch form: a ``lag`` over that ordering.
+Batch form: a ``lag`` over that ordering, cut into hours per key so that a
+very large key is spread over many tasks.
 
 Streaming form: ``applyInPandasWithState`` keeps, per key, the sorted
 messages seen so far with their current verdict.  A message that arrives
@@ -53,14 +54,48 @@ def _ordered(events: DataFrame) -> DataFrame:
         .withColumn("_instant", parse_iso("timestamp"))
 
 
+_KEY = ("global_stop_id", "trip_search_key")
+_HOUR_US = 3600 * 1000 * 1000
+
+
+def _bucket(instant_us, consumed_us):
+    """Hour of the message, monotone in the filter's ordering.
+
+    Messages without an instant sort first, by consumption time, so they
+    get hours far below any real instant; messages with neither come first.
+    """
+    return (F.when(instant_us.isNotNull(), F.floor(instant_us / _HOUR_US))
+            .when(consumed_us.isNotNull(), F.floor(consumed_us / _HOUR_US) - F.lit(4_000_000_000))
+            .otherwise(F.lit(-10_000_000_000)).cast("long"))
+
+
 def prediction_changes_batch(events: DataFrame) -> DataFrame:
-    """Batch change filter: rows whose prediction differs from the previous one."""
-    e = _ordered(events)
-    w = Window.partitionBy("global_stop_id", "trip_search_key").orderBy(
-        F.col("_instant").asc_nulls_first(), F.col("consumed_at").asc_nulls_first(),
-        F.col("id").asc_nulls_first(), F.col("departure_time").asc_nulls_first())
-    prev = F.lag("departure_time").over(w)
-    return e.withColumn("_prev", prev).filter(~F.col("departure_time").eqNullSafe(F.col("_prev"))) \
+    """Batch change filter: rows whose prediction differs from the previous one.
+
+    A key (stop, trip) can be very large, for example when both are NULL,
+    so the previous-row lookup is not one window per key.  Each key is cut
+    into hours of the message instant.  Within an hour the previous row
+    comes from a window over (key, hour); the first row of an hour takes the
+    last prediction of the key's previous non-empty hour, found in a
+    per-(key, hour) summary that combines map-side and holds one row per
+    hour, so no task ever holds all of one key.
+    """
+    e = _ordered(events).withColumn("_bucket", _bucket(
+        _micros(F.col("_instant")), _micros(F.col("consumed_at"))))
+    order = [F.col("_instant").asc_nulls_first(), F.col("consumed_at").asc_nulls_first(),
+             F.col("id").asc_nulls_first(), F.col("departure_time").asc_nulls_first()]
+    rank = F.struct(*[x for c in ("_instant", "consumed_at", "id", "departure_time")
+                      for x in (F.col(c).isNotNull(), F.col(c))])
+    last = e.groupBy(*_KEY, "_bucket").agg(F.max_by("departure_time", rank).alias("_last"))
+    carry = last.select(
+        *[F.col(k).alias(f"_c_{k}") for k in _KEY], F.col("_bucket").alias("_c_bucket"),
+        F.lag("_last").over(Window.partitionBy(*_KEY).orderBy("_bucket")).alias("_carry"))
+    cond = [e[k].eqNullSafe(carry[f"_c_{k}"]) for k in _KEY] + [e["_bucket"] == carry["_c_bucket"]]
+    j = e.join(carry, cond, "left")
+    w = Window.partitionBy(*_KEY, "_bucket").orderBy(*order)
+    first = F.lag(F.lit(1)).over(w).isNull()
+    prev = F.when(first, F.col("_carry")).otherwise(F.lag("departure_time").over(w))
+    return j.withColumn("_prev", prev).filter(~F.col("departure_time").eqNullSafe(F.col("_prev"))) \
         .select(*CHANGE_COLUMNS)
 
 
