@@ -14,3 +14,9 @@ from compare import assert_same_rows
 def test_matches_reference_sql(spark, sf001, name):
     df = getattr(catalog, name)(spark, sf001)
     assert_same_rows(df, sf001, read_sql(ORACLE_FILES[name]))
+
+
+@pytest.mark.parametrize("name", sorted(ORACLE_FILES))
+def test_matches_reference_sql_on_odd_rows(spark, odd, name):
+    df = getattr(catalog, name)(spark, odd)
+    assert_same_rows(df, odd, read_sql(ORACLE_FILES[name]))

@@ -22,6 +22,8 @@ ORACLE_FILES = {
     "on_time_by_route": "route_punctuality.sql",
     "live_hourly_profile": "live_hour_profile.sql",
     "service_dates": "calendar_service_dates.sql",
+    "most_delayed_routes": "most_delayed_routes.sql",
+    "delay_analysis": "route_delay_ranking.sql",
 }
 
 
