@@ -24,6 +24,9 @@ ORACLE_FILES = {
     "service_dates": "calendar_service_dates.sql",
     "most_delayed_routes": "most_delayed_routes.sql",
     "delay_analysis": "route_delay_ranking.sql",
+    "late_departures": "late_departures.sql",
+    "observed_kpis": "live_headline_figures.sql",
+    "agency_delay_summary": "agency_recent_delays.sql",
 }
 
 
