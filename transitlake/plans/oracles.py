@@ -27,6 +27,8 @@ ORACLE_FILES = {
     "late_departures": "late_departures.sql",
     "observed_kpis": "live_headline_figures.sql",
     "agency_delay_summary": "agency_recent_delays.sql",
+    "stream_freshness": "stream_activity.sql",
+    "sample_by_agency": "agency_preview_rows.sql",
 }
 
 
