@@ -29,11 +29,22 @@ ORACLE_FILES = {
     "agency_delay_summary": "agency_recent_delays.sql",
     "stream_freshness": "stream_activity.sql",
     "sample_by_agency": "agency_preview_rows.sql",
+    "hourly_heatmap": "recent_hour_grid.sql",
+}
+
+# Files that read another query's result by name: name -> (view, file it reads).
+COMPOSED = {
+    "recent_hour_grid.sql": ("reliability_mart", "hourly_route_reliability.sql"),
 }
 
 
 def read_sql(file_name: str) -> str:
-    return resources.files("transitlake.operators").joinpath("sql", file_name).read_text("utf-8")
+    """The file's SQL, with any result it reads by name defined in front."""
+    text = resources.files("transitlake.operators").joinpath("sql", file_name).read_text("utf-8")
+    if file_name in COMPOSED:
+        view, inner = COMPOSED[file_name]
+        text = f"WITH {view} AS (\n{read_sql(inner)}\n)\n{text}"
+    return text
 
 
 def oracle_sql() -> dict[str, str]:
