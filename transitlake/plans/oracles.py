@@ -30,11 +30,15 @@ ORACLE_FILES = {
     "stream_freshness": "stream_activity.sql",
     "sample_by_agency": "agency_preview_rows.sql",
     "hourly_heatmap": "recent_hour_grid.sql",
+    "busiest_stops": "stop_day_totals.sql",
+    "mart_profile": "reliability_rollups.sql",
 }
 
 # Files that read another query's result by name: name -> (view, file it reads).
 COMPOSED = {
     "recent_hour_grid.sql": ("reliability_mart", "hourly_route_reliability.sql"),
+    "stop_day_totals.sql": ("demand_mart", "daily_stop_route_demand.sql"),
+    "reliability_rollups.sql": ("reliability_mart", "hourly_route_reliability.sql"),
 }
 
 
