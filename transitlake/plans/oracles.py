@@ -32,6 +32,7 @@ ORACLE_FILES = {
     "hourly_heatmap": "recent_hour_grid.sql",
     "busiest_stops": "stop_day_totals.sql",
     "mart_profile": "reliability_rollups.sql",
+    "live_feed": "recent_feed_rows.sql",
 }
 
 # Files that read another query's result by name: name -> (view, file it reads).
