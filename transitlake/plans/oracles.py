@@ -33,6 +33,7 @@ ORACLE_FILES = {
     "busiest_stops": "stop_day_totals.sql",
     "mart_profile": "reliability_rollups.sql",
     "live_feed": "recent_feed_rows.sql",
+    "list_dimension": "filter_menu_values.sql",
 }
 
 # Files that read another query's result by name: name -> (view, file it reads).
