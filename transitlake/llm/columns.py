@@ -27,11 +27,3 @@ def text_function(function: Callable, returns: str | DataType) -> Callable[[Colu
 
     return F.arrow_udf(batches, kind)
 
-
-def fresh_name(existing: list[str], wanted: str) -> str:
-    """``wanted``, or a variant of it that no existing column has (case is ignored)."""
-    taken = {c.lower() for c in existing}
-    name = wanted
-    while name.lower() in taken:
-        name = "_" + name
-    return name

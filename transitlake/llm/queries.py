@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.llm import bpe, language, main_text, nearest_vectors, secrets, toxicity
+from transitlake.llm import (bpe, contamination, language, main_text, near_duplicates, nearest_vectors, pseudonyms,
+                             repeats, secrets, toxicity)
 from transitlake.session import ship_package
 from transitlake.sources.tables import read_table
 
@@ -42,6 +43,38 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
 
 
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of near-duplicate documents, on shingles of two words."""
+    ship_package(spark)
+    return near_duplicates.near_duplicates(read_table(spark, folder, "documents"), words=2, percent=80)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document without passages of 50 bytes that a smaller document has too."""
+    ship_package(spark)
+    cut = repeats.without_repeats(read_table(spark, folder, "documents"), least=50)
+    lengths = F.transform("removed", lambda run: (run["end"] - run["start"]).cast("long"))
+    return cut.select("doc_id", "n_bytes",
+                      F.aggregate(lengths, F.lit(0).cast("long"), lambda total, n: total + n).alias("n_removed"),
+                      F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def pseudonym_key(spark: SparkSession) -> str:
+    """The secret key of pseudonyms: the session setting ``spark.transitlake.pseudonymKey``."""
+    return spark.conf.get("spark.transitlake.pseudonymKey", "set your own key")
+
+
+def document_pseudonyms(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with personal data replaced by pseudonyms."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return docs.withColumn("text", pseudonyms.pseudonymize(F.col("text"), pseudonym_key(spark)))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Which benchmark items stand in which documents."""
+    return contamination.find_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of all documents, with digests of their ids and of the text decoded from them."""
     ship_package(spark)
