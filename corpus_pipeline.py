@@ -51,7 +51,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Add the token ids of each text; the text is what they decode to."""
     ship_package(spark)
     coded = bpe.encode_and_decode(docs, bpe.ByteLevelBPE(spark, queries.vocabulary(spark)))
-    return coded.withColumn("text", F.decode("decoded", F.lit("UTF-8"))).drop("decoded")
+    return coded.withColumn("text", F.decode("decoded", "UTF-8")).drop("decoded")
 
 
 STAGES = [
