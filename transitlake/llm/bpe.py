@@ -37,7 +37,7 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Pieces remembered per worker, and the longest piece worth remembering.
-REMEMBERED_PIECES = 300_000
+REMEMBERED_PIECES = 200_000
 REMEMBERED_LENGTH = 40
 
 
@@ -133,7 +133,7 @@ class BytePairCodec:
                     pair = (out[-1], candidate)
                     good = fits.get(pair)
                     if good is None:
-                        if len(fits) > 500_000:
+                        if len(fits) > REMEMBERED_PIECES:
                             fits.clear()
                         good = fits[pair] = self._compatible(*pair)
                 if good:
@@ -202,11 +202,12 @@ class ByteLevelBPE:
                 yield pa.ListArray.from_arrays(pa.array(ends), ids)
 
         def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            codec = _codec(shared.value, pattern)
+            token = {rank: token for token, rank in shared.value}.__getitem__
             for rows in columns:
                 ends = rows.offsets.to_numpy()
                 ids = rows.values.to_numpy(zero_copy_only=False)
-                yield pa.array([codec.decode(ids[a:b].tolist()) for a, b in zip(ends, ends[1:])], pa.binary())
+                yield pa.array([b"".join(map(token, ids[a:b].tolist())) for a, b in zip(ends, ends[1:])],
+                               pa.binary())
 
         self._encode = F.arrow_udf(encode, "array<int>")
         self._decode = F.arrow_udf(decode, "binary")
