@@ -9,9 +9,10 @@
    With 24 bands of 3 values, two sets at a similarity of 0.8 miss each other
    with a probability of 3 in 10^8.
 4. Candidates are verified on their full sets.  Not all pairs of a band are
-   compared: first its members against one of them, then against another, and
-   only members still in different components against each other.  Pairs inside a component can't change
-   the result.
+   compared: first its members against one of them, then against another.
+   Only bands whose members are still in different components are compared in
+   full, large ones block by block without a row per pair.  Pairs inside a
+   component can't change the result.
 5. Components of the verified links are the groups.
 
 Defined results: letters A-Z are lower-cased, words are separated by spaces and the control characters 9 to 13;
@@ -37,6 +38,8 @@ from transitlake.session import new_run_folder
 #: Values in a signature, a prime; bands times rows of them are used.
 PLACES = 73
 BANDS, ROWS = 24, 3
+#: Bands with more members are compared in blocks of this many.
+SMALL_BAND, BLOCK = 16, 400
 
 LOWER = bytes(32 if 9 <= c <= 13 else c + 32 if 65 <= c <= 90 else c for c in range(256))
 
@@ -153,6 +156,44 @@ def _verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> D
             .select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long"))
 
 
+def linked_within(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set the first one that similar sets connect it to, from the sizes of all intersections."""
+    sizes = np.array([len(s) for s in sets])
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, number, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    number = np.where(times[number] > 1, np.cumsum(times > 1)[number] - 1, -1)  # shingles that two sets share
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for start in range(0, int(number.max(initial=-1)) + 1, 4096):
+        here = (number >= start) & (number < start + 4096)
+        holds = np.zeros((len(sets), 4096), np.float32)
+        holds[owner[here], number[here] - start] = 1
+        shared += holds @ holds.T
+    shared = shared.astype(np.int64)
+    similar = 100 * shared >= percent * (sizes[:, None] + sizes - shared)
+    label = np.arange(len(sets))
+    while True:
+        lower = np.where(similar, label, len(sets)).min(1)
+        lower = np.minimum(label, lower)
+        if (lower == label).all():
+            return label
+        label = lower
+
+
+def _within_bands(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links within large bands ``(band, id, n)``: blocks of members meet in cells, which return one link per member."""
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
+    dealt = members.select("band", "id", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    cells = dealt.select("band", "id", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids = table["id"].to_numpy()
+        label = linked_within([shingle_set(t.as_py(), words) for t in table["text"]], percent)
+        moved = label != np.arange(len(ids))
+        return pa.table({"a": ids[moved], "b": ids[label[moved]]})
+    return cells.join(texts, "id").groupBy("band", "i", "j").applyInArrow(compare, "a long, b long")
+
+
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5,
                     percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` per document.
@@ -176,42 +217,39 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     texts = written(source.join(members.select("id").distinct(), "id").distinct(),
                     f"{folder}/texts")
 
-    links = tested = groups = None
-    for turn in range(3):
-        placed = members if groups is None else \
-            members.join(groups.withColumnRenamed("node", "id"), "id", "left")
-        placed = placed.withColumn("component", F.coalesce("component", "id") if groups is not None else F.col("id"))
-        # One member of each band that is still split is its hub; in the last turn all members of other
-        # components than the band's largest are.
-        split = placed.groupBy("band").agg(
-            F.min("component").alias("low"), F.max("component").alias("high"),
-            F.min(F.struct((F.xxhash64("id") if turn else F.col("id")).alias("order"), "id", "component")).alias("hub")) \
-            .where(F.col("low") < F.col("high"))
-        if turn < 2:
-            hubs = split.select("band", F.col("hub.id").alias("other"), F.col("hub.component").alias("of_other"))
-        else:
-            largest = (placed.join(split.select("band"), "band").groupBy("band", "component").count()
-                       .groupBy("band").agg(F.max(F.struct("count", "component")).alias("most")))
-            hubs = placed.join(largest, "band").where(F.col("component") != F.col("most.component")) \
-                .select("band", F.col("id").alias("other"), F.col("component").alias("of_other"))
-        pairs = placed.join(hubs, "band").where(F.col("component") != F.col("of_other")) \
-            .select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b"))
-        pairs = pairs.groupBy("a").agg(F.min("b").alias("b")) if turn == 0 else \
-            pairs.distinct().join(tested, ["a", "b"], "left_anti")
-        pairs = written(pairs, f"{folder}/pairs{turn}")
-        if pairs.isEmpty():
-            break
-        tested = pairs if tested is None else tested.union(pairs)
+    def placed(groups: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        """The members of bands with their components, and the bands that hold several components."""
+        now = members.withColumn("component", F.col("id")) if groups is None else \
+            members.join(groups.withColumnRenamed("node", "id"), "id", "left") \
+            .withColumn("component", F.coalesce("component", "id"))
+        order = (F.col("id") if groups is None else F.xxhash64("id")).alias("order")  # another hub in the second turn
+        split = now.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                        F.count("*").alias("n"), F.min(F.struct(order, "id", "component")).alias("hub"))
+        return now, split.where(F.col("low") < F.col("high"))
+
+    pair = (F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b"))
+    links = groups = None
+    for turn in range(2):  # a band's members against its hub
+        now, split = placed(groups)
+        hubs = split.select("band", F.col("hub.id").alias("other"), F.col("hub.component").alias("of_other"))
+        pairs = now.join(hubs, "band").where(F.col("component") != F.col("of_other")).select(*pair)
+        pairs = pairs.groupBy("a").agg(F.min("b").alias("b")) if turn == 0 else pairs.distinct()
         found = written(_verified(pairs, texts, words, percent), f"{folder}/links{turn}")
         links = found if links is None else links.union(found)
         groups = components(links)
 
-    result = summaries.join(classes, "digest", "left")
-    if groups is not None:
-        result = result.join(groups.withColumnRenamed("node", "class"), "class", "left") \
-            .withColumn("component", F.coalesce("component", "class"))
-    else:
-        result = result.withColumn("component", F.col("class"))
+    # What is still apart: pairs in small bands, blocks against blocks in large ones.
+    now, split = placed(groups)
+    now = written(now.join(split.select("band", "n"), "band"), f"{folder}/apart")
+    small = now.where(F.col("n") <= SMALL_BAND)
+    pairs = small.join(small.select("band", F.col("id").alias("other"), F.col("component").alias("of_other")), "band") \
+        .where((F.col("component") != F.col("of_other")) & (F.col("id") > F.col("other"))).select(*pair).distinct()
+    found = _verified(pairs, texts, words, percent).union(
+        _within_bands(now.where(F.col("n") > SMALL_BAND), texts, words, percent))
+    groups = components(links.union(written(found, f"{folder}/links2")))
+
+    result = summaries.join(classes, "digest", "left").join(groups.withColumnRenamed("node", "class"), "class", "left") \
+        .withColumn("component", F.coalesce("component", "class"))
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
     return result.select(F.col("id").alias(doc_id), "n_shingles", component.alias("component_id"),
                          F.coalesce(F.col("id") == component, F.lit(True)).alias("kept"))
