@@ -90,3 +90,29 @@ def test_odd_tables_stage_without_errors(spark):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     st = stage_live_departures(read_table(spark, odd, "live_departures"))
     assert st.count() == st.select("id").distinct().count()
+
+
+def test_staging_takes_feeds_in_any_order(spark, sf001):
+    """A second agency on the same day, a corrected feed and a late older feed all count."""
+    landed = landed_timetable(spark, sf001, _dt.datetime(2026, 3, 30))
+    for name, stage in (("stops", tt.stage_stops), ("stop_times", tt.stage_stop_times)):
+        rows = landed[name]
+        staged = None
+        for part in (rows.filter("feed_id = 'BART_20260313'"), rows.filter("feed_id = 'VTA_20260313'"),
+                     rows.filter("feed_id not in ('BART_20260313', 'VTA_20260313')")):
+            staged = stage(part, staged)
+            staged = spark.createDataFrame(staged.collect(), staged.schema)
+        full = stage(rows)
+        assert staged.exceptAll(full).isEmpty() and full.exceptAll(staged).isEmpty()
+
+
+def test_versions_survive_an_interrupted_write(spark, scratch):
+    import os
+
+    from transitlake.sources.versioned import read_current, write_version
+    root = os.path.join(scratch, "table")
+    assert read_current(spark, root) is None
+    write_version(spark.range(3), root)
+    os.makedirs(os.path.join(root, "v-000000000002-interrupted"))  # no _SUCCESS file
+    assert read_current(spark, root).count() == 3
+    assert write_version(spark.range(5), root).count() == 5 and read_current(spark, root).count() == 5

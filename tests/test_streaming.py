@@ -200,3 +200,19 @@ def test_change_filter_batch_across_hours_and_null_keys(spark):
     got = sorted(((r["id"], r["departure_time"])
                   for r in changes.prediction_changes_batch(df).collect()), key=str)
     assert got == _brute_force_changes([r.asDict() for r in df.collect()])
+
+
+def test_refresh_moves_events_and_sees_unscheduled_predecessors(spark, scratch):
+    from transitlake.operators import marts
+    from transitlake.operators.live import stage_live_departures
+    day = 86_400
+    first = [live_row("a", BASE_EPOCH, 0), live_row("b", BASE_EPOCH + 600, 30), live_row("c", BASE_EPOCH + 1200, 0),
+             live_row("n", None, 0, actual=BASE_EPOCH + 300)]  # unscheduled, but ahead of b
+    moved = live_row("a", BASE_EPOCH + 5 * day, 0, consumed=_dt.datetime(2026, 3, 28))
+    batches = [live_df(spark, first), live_df(spark, [moved]), live_df(spark, first[1:2])]
+    for number, batch in enumerate(batches):
+        refresh.refresh_batch(spark, batch, scratch, number)
+    refresh.refresh_batch(spark, batches[-1], scratch, len(batches) - 1)  # replayed
+    expected = marts.reliability_metrics(stage_live_departures(live_df(spark, [*first, moved])))
+    got = refresh.read_mart(spark, scratch, "reliability").select(*expected.columns)
+    assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()

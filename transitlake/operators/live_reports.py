@@ -218,14 +218,14 @@ def live_stats(staged: DataFrame, as_of: _dt.datetime) -> DataFrame:
 
     total = pick("total")
     latest = pick("latest")
-    fresh = F.greatest(F.lit(0.0),
-                       F.timestamp_diff("MICROSECOND", latest, end) / F.lit(60_000_000.0))
+    minutes = F.timestamp_diff("MICROSECOND", latest, end) / F.lit(60_000_000.0)
+    fresh = F.when(latest.isNotNull(), F.greatest(F.lit(0.0), minutes))
     return g.select(
         F.when(use_today, F.lit("today")).otherwise(F.lit("last_7_days")).alias("scope"),
         total.alias("total"),
         _pct(pick("rt"), total).alias("realtime_pct"),
         F.round(pick("avg"), 1).alias("avg_delay_seconds"),
-        pick("ok").alias("on_time"),
+        F.when(total > 0, pick("ok")).alias("on_time"),
         _pct(pick("ok"), pick("known")).alias("on_time_pct"),
         latest.alias("latest_update"),
         fresh.alias("freshness_minutes"),

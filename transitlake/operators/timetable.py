@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitlake.operators.merge import admit_newer, merge_upsert
+from transitlake.operators.merge import merge_upsert
 from transitlake.sources.gtfs import feed_load_day
 
 STAGED_STOP_COLUMNS = ("agency", "stop_id", "stop_code", "stop_name", "stop_desc", "stop_lat",
@@ -34,13 +34,18 @@ STAGED_STOP_TIME_COLUMNS = ("agency", "trip_id", "stop_id", "stop_sequence", "ar
 
 def _stage(landed: DataFrame, staged: DataFrame | None, keys, order, columns,
            day_col: str = "load_day") -> DataFrame:
+    """Merge landed rows into the staged table; the latest version of a key wins.
+
+    Feeds of several agencies arrive on one day, corrected feeds on the day of
+    the first, and older feeds late, so no date may stand for what is already
+    loaded: the order of versions alone decides.
+    """
     rows = landed
     if day_col == "load_day":
         rows = rows.withColumn("load_day", feed_load_day(F.col("feed_id")))
     for k in keys:
         rows = rows.filter(F.col(k).isNotNull())
     rows = rows.select(*columns)
-    rows = admit_newer(rows, staged, day_col)
     return merge_upsert(staged.select(*columns) if staged is not None else None,
                         rows, list(keys), list(order))
 

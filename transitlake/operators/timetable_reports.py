@@ -89,8 +89,10 @@ def route_health(routes: DataFrame, scheduled: DataFrame, staged_live: DataFrame
     s = s.withColumn("_match", first_present("route_short_name", "route_long_name"))
     j = s.join(live, "_match", "left")
     util = F.try_divide(100.0 * F.col("stops"), max_stops.cast("double"))
-    rel = (F.least(F.lit(100.0), F.try_divide(50.0 * F.col("departures"), mean_dep))
-           + F.least(F.lit(100.0), F.try_divide(50.0 * F.col("stops"), mean_stops))) / 2.0
+    def against(size, mean):  # 50 is average; where no route has any, all are average
+        return F.least(F.lit(100.0), F.coalesce(F.try_divide(50.0 * F.col(size), mean), F.lit(50.0)))
+
+    rel = (against("departures", mean_dep) + against("stops", mean_stops)) / 2.0
     on_time = F.when(F.coalesce(F.col("_known"), F.lit(0)) > 0,
                      100.0 - 100.0 * F.col("_late") / F.col("_known")).otherwise(F.lit(95.0))
     status = (F.when((on_time >= 90) & (rel >= 80), F.lit("healthy"))

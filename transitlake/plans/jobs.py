@@ -332,9 +332,8 @@ def publish_forecasts_job(spark: SparkSession, folder: str, out: str,
     routes = snap.latest_routes(read_table(spark, folder, "snapshot_files"))
     root = _p(out, "published_forecasts")
     existing = read_current(spark, root)
-    rows = fc.publish_forecast(demand, t.routes, existing, "demand", as_of).unionByName(
-        fc.publish_forecast(delay, routes, None, "delay", as_of))
-    return write_version(rows, root)
+    with_demand = fc.publish_forecast(demand, t.routes, existing, "demand", as_of)
+    return write_version(fc.publish_forecast(delay, routes, with_demand, "delay", as_of), root)
 
 
 def route_report_job(spark: SparkSession, folder: str, out: str, as_of: _dt.datetime) -> DataFrame:

@@ -2,12 +2,17 @@
 
 Each micro-batch of landed messages is merged into the staged table (latest
 version per id), then only the scheduled dates the batch can affect are
-recomputed and their mart partitions overwritten.  A changed event affects
-its own route-hour and the headways of its old and new successors, which
-lie within ``hi`` seconds of its actual time; padding the affected dates by
-one day on each side covers those successors, and headways are computed
-over one more day of context so every predecessor is present.  The result
-after any micro-batch split, including late events, equals a full rebuild.
+recomputed and their mart partitions overwritten.  Those are the dates that
+changed events are or were scheduled for, and the dates of every departure
+whose headway they can change: one that actually left on the same or the next
+day.  Headways are then computed with all departures of the actual days
+around as context, whatever dates these were scheduled for.
+
+A date may lose its last event, and Parquet partitions without new rows are
+not overwritten, so every affected date gets a marker row, which ``read_mart``
+leaves out.  The affected dates are saved before the staged table moves on; a
+batch that is replayed after a crash reads them back.  The result after any
+split into micro-batches, late events included, equals a full rebuild.
 """
 
 from __future__ import annotations
@@ -23,46 +28,57 @@ from transitlake.operators.live import LIVE_VERSION_ORDER
 from transitlake.sources.versioned import read_current, write_version
 
 MART_NAMES = ("reliability", "demand", "crowding", "revenue")
+#: True in rows that only keep a date's partition up to date.
+MARKER = "_date_marker"
+
+
+def _scheduled(df: DataFrame) -> DataFrame:
+    return df.select(epoch_date("scheduled_departure_time").alias("date")).distinct()
+
 
+def _actual(df: DataFrame, *shifts: int) -> DataFrame:
+    """The days on which rows actually left, each moved by some days."""
+    left = df.filter(F.col("actual_departure_time") > 0).select(epoch_date("actual_departure_time").alias("day")).distinct()
+    return left.select(F.explode(F.array(*(F.date_add("day", n) for n in shifts))).alias("day")).distinct()
 
-def _dates(df: DataFrame) -> DataFrame:
-    return df.select(epoch_date("scheduled_departure_time").alias("date")) \
-        .filter(F.col("date").isNotNull())
 
+def _on(df: DataFrame, column: str, days: DataFrame) -> DataFrame:
+    """Rows whose ``column`` (epoch seconds) falls on one of the days; NULL matches NULL."""
+    return df.join(days, epoch_date(df[column]).eqNullSafe(days[days.columns[0]]), "left_semi")
 
-def refresh_batch(spark: SparkSession, batch: DataFrame, root: str) -> None:
+
+def refresh_batch(spark: SparkSession, batch: DataFrame, root: str, batch_id: int = 0) -> None:
     """Merge one batch of landed messages and rewrite the affected mart dates."""
-    staged_root = root.rstrip("/") + "/staged_live"
-    old = read_current(spark, staged_root)
+    root = root.rstrip("/")
+    old = read_current(spark, f"{root}/staged_live")
     rows = rename_landed(batch).select(*STAGED_LIVE_COLUMNS)
     merged = merge_upsert(old, rows, ["id"], list(LIVE_VERSION_ORDER))
-    new = write_version(merged, staged_root)
+
     touched = rows.select("id").distinct()
-    changed = _dates(new.join(touched, "id", "left_semi"))
+    changed = merged.join(touched, "id", "left_semi")
     if old is not None:
-        changed = changed.unionByName(_dates(old.join(touched, "id", "left_semi")))
-    core = changed.distinct()
-    padded = core.select(F.explode(F.array(F.date_sub("date", 1), F.col("date"),
-                                           F.date_add("date", 1))).alias("date")).distinct()
-    context = padded.select(F.explode(F.array(F.date_sub("date", 1), F.col("date"),
-                                              F.date_add("date", 1))).alias("date")).distinct()
-    scope = new.join(F.broadcast(context), epoch_date(new["scheduled_departure_time"]) == context["date"],
-                     "left_semi")
-    rel = marts.reliability_metrics(scope).join(F.broadcast(padded), "date", "left_semi")
-    scope_days = new.join(F.broadcast(padded),
-                          epoch_date(new["scheduled_departure_time"]) == padded["date"], "left_semi")
-    # Departures without a scheduled time form the NULL-date demand groups;
-    # the filter is answered from Parquet null counts.
-    demand_scope = scope_days.unionByName(new.filter(F.col("scheduled_departure_time").isNull()))
+        changed = changed.unionByName(old.join(touched, "id", "left_semi"))
+    affected = _scheduled(changed).union(_scheduled(_on(merged, "actual_departure_time", _actual(changed, 0, 1))))
+    saved = read_current(spark, f"{root}/affected/{batch_id}")
+    affected = write_version((affected if saved is None else affected.union(saved)).distinct(),
+                             f"{root}/affected/{batch_id}")
+    new = write_version(merged, f"{root}/staged_live")
+
+    scope = _on(new, "scheduled_departure_time", affected)
+    context = scope.union(_on(new, "actual_departure_time", _actual(scope, -1, 0))).distinct()
+    rel = marts.reliability_metrics(context)
+    rel = rel.join(affected.withColumnRenamed("date", "_on"), F.col("date").eqNullSafe(F.col("_on")), "left_semi")
     outputs = {
         "reliability": rel,
-        "demand": marts.demand_metrics(demand_scope),
-        "crowding": marts.crowding_metrics(scope_days),
+        "demand": marts.demand_metrics(scope),
+        "crowding": marts.crowding_metrics(scope),
         "revenue": marts.revenue_metrics(rel),
     }
+    markers = affected.withColumn(MARKER, F.lit(True))
     for name, df in outputs.items():
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("date").parquet(f"{root.rstrip('/')}/{name}"))
+        (df.withColumn(MARKER, F.lit(False)).unionByName(markers, allowMissingColumns=True)
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("date").parquet(f"{root}/{name}"))
 
 
 def refresh_marts(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True):
@@ -70,11 +86,11 @@ def refresh_marts(stream: DataFrame, root: str, checkpoint: str, available_now:
     spark = stream.sparkSession
     writer = (stream.writeStream
               .option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, batch_id: refresh_batch(spark, df, root)))
+              .foreachBatch(lambda df, batch_id: refresh_batch(spark, df, root, batch_id)))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
 def read_mart(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{root.rstrip('/')}/{name}")
+    return spark.read.parquet(f"{root.rstrip('/')}/{name}").filter(~F.col(MARKER)).drop(MARKER)
