@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlake.llm import bpe, contamination, language, near_duplicates, pseudonyms, queries
+from transitlake.llm.columns import prepare_workers
 from transitlake.llm.components import written
-from transitlake.session import new_run_folder, ship_package
+from transitlake.session import new_run_folder
 from transitlake.sources.tables import read_table
 
 #: Texts further than this from every known language are rejected.
@@ -22,7 +23,7 @@ LEAST_LANGUAGE_SCORE = 0.3
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without letters and those unlike any language that the corpus is labelled with."""
-    ship_package(spark)
+    prepare_workers(spark)
     profiles = language.learn_profiles(docs)
     found = language.identify_language(F.col("text"), profiles)
     kept = docs.select(F.struct("*").alias("doc"), found.alias("found"))
@@ -32,7 +33,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group that is alike in shingles of five words."""
-    ship_package(spark)
+    prepare_workers(spark)
     return near_duplicates.without_near_duplicates(docs, words=5, percent=80)
 
 
@@ -49,7 +50,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Add the token ids of each text; the text is what they decode to."""
-    ship_package(spark)
+    prepare_workers(spark)
     coded = bpe.encode_and_decode(docs, bpe.ByteLevelBPE(spark, queries.vocabulary(spark)))
     return coded.withColumn("text", F.decode("decoded", "UTF-8")).drop("decoded")
 

@@ -2,11 +2,11 @@ from __future__ import annotations
 
 import pytest
 
-from transitlake.session import ship_package
+from transitlake.llm.columns import prepare_workers
 
 
 @pytest.fixture(scope="session")
 def workers(spark):
     """A session whose Python workers can import the package."""
-    ship_package(spark)
+    prepare_workers(spark)
     return spark

@@ -10,11 +10,24 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, _parse_datatype_string
 
+from transitlake.session import ship_package
+
+#: Texts that a Python worker gets at once; they may be long.
+TEXTS_PER_BATCH = 2000
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the package importable on executors, and keep the batches sent to Python workers small."""
+    ship_package(spark)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= TEXTS_PER_BATCH:
+        spark.conf.set(setting, str(TEXTS_PER_BATCH))
+
 
 def text_function(function: Callable, returns: str | DataType) -> Callable[[Column], Column]:
     """A column function that calls ``function(text)`` for each row; a NULL text arrives as ''."""

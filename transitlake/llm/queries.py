@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from transitlake.llm import (bpe, contamination, language, main_text, near_duplicates, nearest_vectors, pseudonyms,
                              repeats, secrets, toxicity)
-from transitlake.session import ship_package
+from transitlake.llm.columns import prepare_workers
 from transitlake.sources.tables import read_table
 
 
@@ -30,7 +30,7 @@ def held_out(doc_id: Column, parts: int, part: int) -> Column:
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
-    ship_package(spark)
+    prepare_workers(spark)
     pages = read_table(spark, folder, "pages")
     text = pages.select("page_id", "url", main_text.main_text(F.col("html")).alias("text"))
     return text.withColumn("n_chars", F.length("text").cast("long"))
@@ -38,20 +38,20 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five best matches of every fiftieth vector among all others."""
-    ship_package(spark)
+    prepare_workers(spark)
     return nearest_vectors.top_inner_products(
         read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0, k=5)
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents, on shingles of two words."""
-    ship_package(spark)
+    prepare_workers(spark)
     return near_duplicates.near_duplicates(read_table(spark, folder, "documents"), words=2, percent=80)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of every document without passages of 50 bytes that a smaller document has too."""
-    ship_package(spark)
+    prepare_workers(spark)
     cut = repeats.without_repeats(read_table(spark, folder, "documents"), least=50)
     lengths = F.transform("removed", lambda run: (run["end"] - run["start"]).cast("long"))
     return cut.select("doc_id", "n_bytes",
@@ -77,7 +77,7 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of all documents, with digests of their ids and of the text decoded from them."""
-    ship_package(spark)
+    prepare_workers(spark)
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     coded = bpe.encode_and_decode(docs, bpe.ByteLevelBPE(spark, vocabulary(spark)))
     return coded.select(
@@ -88,7 +88,7 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from the labelled ones outside the held-out fold."""
-    ship_package(spark)
+    prepare_workers(spark)
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang") \
         .withColumn("held_out", held_out(F.col("doc_id"), 5, 0))
     profiles = language.learn_profiles(docs.where(~F.col("held_out")))
@@ -98,7 +98,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document, learned from the labels outside the held-out fold."""
-    ship_package(spark)
+    prepare_workers(spark)
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     labels = read_table(spark, folder, "labels").where(~held_out(F.col("doc_id"), 3, 1)).select("doc_id", "toxic")
     model = toxicity.train(docs.join(labels, "doc_id"))
@@ -109,7 +109,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Spans of credentials in every document."""
-    ship_package(spark)
+    prepare_workers(spark)
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     found = docs.select("doc_id", secrets.secret_spans(spark, F.col("text"), vocabulary(spark)).alias("spans"))
     of_kind = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
