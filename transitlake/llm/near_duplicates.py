@@ -180,17 +180,19 @@ def linked_within(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 
 def _within_bands(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links within large bands ``(band, id, n)``: blocks of members meet in cells, which return one link per member."""
+    """Links within large bands ``(band, id, component, n)``, as pairs of components: blocks of members meet in cells."""
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    dealt = members.select("band", "id", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-    cells = dealt.select("band", "id", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    dealt = members.select("band", "id", "component", own.alias("own"),
+                           F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    cells = dealt.select("band", "id", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
 
     def compare(table: pa.Table) -> pa.Table:
-        ids = table["id"].to_numpy()
+        component = table["component"].to_numpy()
         label = linked_within([shingle_set(t.as_py(), words) for t in table["text"]], percent)
-        moved = label != np.arange(len(ids))
-        return pa.table({"a": ids[moved], "b": ids[label[moved]]})
+        joined = np.unique(np.stack([component, component[label]]), axis=1)
+        a, b = joined[:, joined[0] != joined[1]]
+        return pa.table({"a": a, "b": b})
     return cells.join(texts, "id").groupBy("band", "i", "j").applyInArrow(compare, "a long, b long")
 
 
@@ -229,11 +231,11 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     pair = (F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b"))
     links = groups = None
-    for turn in range(2):  # a band's members against its hub
+    for turn in range(2):  # members against a hub, one of those of their bands
         now, split = placed(groups)
         hubs = split.select("band", F.col("hub.id").alias("other"), F.col("hub.component").alias("of_other"))
-        pairs = now.join(hubs, "band").where(F.col("component") != F.col("of_other")).select(*pair)
-        pairs = pairs.groupBy("a").agg(F.min("b").alias("b")) if turn == 0 else pairs.distinct()
+        pairs = now.join(hubs, "band").where(F.col("component") != F.col("of_other")) \
+            .groupBy("id").agg(F.min("other").alias("other")).select(*pair).distinct()
         found = written(_verified(pairs, texts, words, percent), f"{folder}/links{turn}")
         links = found if links is None else links.union(found)
         groups = components(links)
@@ -245,7 +247,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     pairs = small.join(small.select("band", F.col("id").alias("other"), F.col("component").alias("of_other")), "band") \
         .where((F.col("component") != F.col("of_other")) & (F.col("id") > F.col("other"))).select(*pair).distinct()
     found = _verified(pairs, texts, words, percent).union(
-        _within_bands(now.where(F.col("n") > SMALL_BAND), texts, words, percent))
+        _within_bands(now.where(F.col("n") > SMALL_BAND), texts, words, percent)).distinct()
     groups = components(links.union(written(found, f"{folder}/links2")))
 
     result = summaries.join(classes, "digest", "left").join(groups.withColumnRenamed("node", "class"), "class", "left") \
