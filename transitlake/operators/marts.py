@@ -139,15 +139,21 @@ def occupancy_hundredths(hour, delay) -> F.Column:
             .when(delay > 300, 85).otherwise(50))
 
 
-def crowding_metrics(staged: DataFrame) -> DataFrame:
-    """Hourly crowding per route from the occupancy proxy."""
+def crowding_metrics(staged: DataFrame, measured: str | None = None) -> DataFrame:
+    """Hourly crowding per route from the occupancy proxy.
+
+    ``measured`` names a column of occupancy ratios that replace the proxy
+    wherever they are known.
+    """
     d = staged.filter(F.col("scheduled_departure_time").isNotNull())
     rows = d.select(
         "route_id", "agency",
         epoch_date("scheduled_departure_time").alias("date"),
         epoch_hour("scheduled_departure_time").alias("hour"),
-        "delay_seconds", "is_real_time",
-    ).withColumn("_occ", occupancy_hundredths(F.col("hour"), F.col("delay_seconds")))
+        "delay_seconds", "is_real_time", *([measured] if measured else []),
+    )
+    proxy = occupancy_hundredths(F.col("hour"), F.col("delay_seconds"))
+    rows = rows.withColumn("_occ", F.coalesce(100.0 * F.col(measured), proxy) if measured else proxy)
     occ = F.col("_occ")
     g = rows.groupBy("route_id", "agency", "date", "hour").agg(
         F.count(F.lit(1)).alias("total_departures"),

@@ -193,7 +193,11 @@ def recent_alerts(alerts: DataFrame, as_of: _dt.datetime, days: int = 7, n: int
         .orderBy(F.col("created_at").desc(), "route_id", "title").limit(n)
 
 
-def snapshots_to_entities(files: DataFrame) -> DataFrame:
+# Columns that order the versions of an entity; stored tables keep them.
+ENTITY_VERSION = ("_ts", "_file", "_pos")
+
+
+def snapshots_to_entities(files: DataFrame, versions: bool = False) -> DataFrame:
     """Departure entities, one per departure id; the latest file wins."""
     s = schedule_items(snapshot_entries(files))
     item = F.col("item")
@@ -219,11 +223,11 @@ def snapshots_to_entities(files: DataFrame) -> DataFrame:
         agency.alias("agency"),
         ag.city_of(agency).alias("city"),
     )
-    return latest_per_key(rows, ["departure_id"], ["_ts", "_file", "_pos"]) \
-        .drop("_ts", "_file", "_pos")
+    latest = latest_per_key(rows, ["departure_id"], list(ENTITY_VERSION))
+    return latest if versions else latest.drop(*ENTITY_VERSION)
 
 
-def entity_stops(files: DataFrame) -> DataFrame:
+def entity_stops(files: DataFrame, versions: bool = False) -> DataFrame:
     """Stop table of the backfill: one row per stop id, the latest file wins."""
     e = snapshot_entries(files)
     rows = e.select(F.col("stop.global_stop_id").alias("stop_id"),
@@ -233,10 +237,11 @@ def entity_stops(files: DataFrame) -> DataFrame:
                     F.col("stop.stop_lat").alias("stop_lat"),
                     F.col("stop.stop_lon").alias("stop_lon"),
                     F.coalesce(F.col("stop.city_name"), F.lit(ag.BAY_AREA)).alias("city"))
-    return latest_per_key(rows, ["stop_id"], ["_ts", "_file", "_pos"]).drop("_ts", "_file", "_pos")
+    latest = latest_per_key(rows, ["stop_id"], list(ENTITY_VERSION))
+    return latest if versions else latest.drop(*ENTITY_VERSION)
 
 
-def entity_routes(files: DataFrame) -> DataFrame:
+def entity_routes(files: DataFrame, versions: bool = False) -> DataFrame:
     """Route table of the backfill; the name joins the non-empty display elements."""
     r = route_sightings(snapshot_entries(files))
     elements = F.filter(F.col("route.compact_display_short_name.elements"),
@@ -250,7 +255,8 @@ def entity_routes(files: DataFrame) -> DataFrame:
                     F.coalesce(ag.prefix_before_colon(F.col("route.global_route_id")),
                                F.lit("UNKNOWN")).alias("agency"))
     rows = rows.filter(F.col("route_id").isNotNull())
-    return latest_per_key(rows, ["route_id"], ["_ts", "_file", "_pos"]).drop("_ts", "_file", "_pos")
+    latest = latest_per_key(rows, ["route_id"], list(ENTITY_VERSION))
+    return latest if versions else latest.drop(*ENTITY_VERSION)
 
 
 def latest_routes(files: DataFrame) -> DataFrame:

@@ -7,7 +7,10 @@ parameters, and returns the result DataFrame without collecting it.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from transitlake.operators import forecast as fc
 from transitlake.operators import live_reports as lr
@@ -15,18 +18,19 @@ from transitlake.operators import mart_reports as mr
 from transitlake.operators import marts
 from transitlake.operators import quality as qc
 from transitlake.operators import schedule as sch
+from transitlake.operators import service_reports as reports
 from transitlake.operators import snapshot_reports as srp
 from transitlake.operators import snapshots as snap
 from transitlake.operators import timetable as tt
 from transitlake.operators import timetable_reports as trp
+from transitlake.operators import timetable_versions as tv
 from transitlake.operators.headways import headways as headway_gaps
 from transitlake.plans import jobs
 from transitlake.plans.inputs import (DEFAULT_AS_OF, landed_timetable, staged_live,
-                                      staged_timetable)
+                                      staged_stop_times, staged_timetable)
 from transitlake.session import new_run_folder
 from transitlake.sources import archives as arc
 from transitlake.sources import gtfs
-from transitlake.sources import snapshots as snap_src
 from transitlake.sources.tables import read_table
 from transitlake.sources.versioned import write_version
 from transitlake.streaming import codec
@@ -87,7 +91,7 @@ def delay_severity_distribution(spark, folder):
 
 
 def agency_delay_summary(spark, folder):
-    return lr.agency_delay_summary(staged_live(spark, folder), AS_OF)
+    return lr.agency_delay_summary(staged_live(spark, folder, AS_OF - _dt.timedelta(days=7)), AS_OF)
 
 
 def delay_analysis(spark, folder):
@@ -103,7 +107,7 @@ def on_time_by_route(spark, folder):
 
 
 def live_feed(spark, folder):
-    return lr.live_feed(staged_live(spark, folder), AS_OF)
+    return lr.live_feed(staged_live(spark, folder, AS_OF - _dt.timedelta(days=7)), AS_OF)
 
 
 def late_departures(spark, folder):
@@ -119,7 +123,7 @@ def observed_kpis(spark, folder):
 
 
 def live_stats(spark, folder):
-    return lr.live_stats(staged_live(spark, folder), AS_OF)
+    return lr.live_stats(staged_live(spark, folder, AS_OF - _dt.timedelta(days=7)), AS_OF)
 
 
 def stream_freshness(spark, folder):
@@ -158,19 +162,23 @@ def quick_stats(spark, folder):
 # --- timetable ---------------------------------------------------------------
 
 def land_gtfs_stops(spark, folder):
-    return gtfs.land_gtfs_stops(read_table(spark, folder, "gtfs_stops"), AS_OF)
+    return gtfs.write_landed(gtfs.land_gtfs_stops(read_table(spark, folder, "gtfs_stops"), AS_OF),
+                             new_run_folder(spark, "land-stops"))
 
 
 def land_gtfs_routes(spark, folder):
-    return gtfs.land_gtfs_routes(read_table(spark, folder, "gtfs_routes"), AS_OF)
+    return gtfs.write_landed(gtfs.land_gtfs_routes(read_table(spark, folder, "gtfs_routes"), AS_OF),
+                             new_run_folder(spark, "land-routes"))
 
 
 def land_gtfs_trips(spark, folder):
-    return gtfs.land_gtfs_trips(read_table(spark, folder, "gtfs_trips"), AS_OF)
+    return gtfs.write_landed(gtfs.land_gtfs_trips(read_table(spark, folder, "gtfs_trips"), AS_OF),
+                             new_run_folder(spark, "land-trips"))
 
 
 def land_gtfs_stop_times(spark, folder):
-    return gtfs.land_gtfs_stop_times(read_table(spark, folder, "gtfs_stop_times"), AS_OF)
+    return gtfs.write_landed(gtfs.land_gtfs_stop_times(read_table(spark, folder, "gtfs_stop_times"), AS_OF),
+                             new_run_folder(spark, "land-stop-times"))
 
 
 def stage_stops(spark, folder):
@@ -290,6 +298,42 @@ def agency_comparison(spark, folder):
     return trp.agency_comparison(_route_health(spark, folder))
 
 
+def route_stop_gaps(spark, folder):
+    """Departures scheduled before those of the stop ahead, in the current and the next timetable."""
+    current, following = (tv.backward_departures(staged_stop_times(spark, folder, table)).select(
+        F.lit(name).alias("timetable"), "agency", "trip_id", "stop_sequence", "stop_id", "departure_time",
+        "previous_stop_id", "previous_departure_time", "seconds_back")
+        for name, table in (("current", "gtfs_stop_times"), ("next", "gtfs_stop_times_next")))
+    return current.unionByName(following)
+
+
+def stop_dwell_profile(spark, folder):
+    return tv.stop_dwell_profile(staged_stop_times(spark, folder, "gtfs_stop_times_next"))
+
+
+def timetable_changes(spark, folder):
+    return tv.timetable_changes(staged_stop_times(spark, folder, "gtfs_stop_times"),
+                                staged_stop_times(spark, folder, "gtfs_stop_times_next"))
+
+
+# --- expected against observed -----------------------------------------------
+
+def prediction_accuracy(spark, folder):
+    return reports.prediction_accuracy(read_table(spark, folder, "live_departures"))
+
+
+def service_delivery(spark, folder):
+    t = staged_timetable(spark, folder, AS_OF)
+    scheduled = sch.daily_scheduled_departures(t.stop_times, t.trips, service_dates(spark, folder), AS_OF,
+                                               calendar_days=True)
+    return reports.service_delivery(scheduled, staged_live(spark, folder),
+                                    read_table(spark, folder, "route_crosswalk"), AS_OF)
+
+
+def measured_load_actions(spark, folder):
+    return jobs.measured_load_job(spark, folder, new_run_folder(spark, "measured-loads"))
+
+
 # --- snapshots ---------------------------------------------------------------
 
 def _files(spark, folder):
@@ -297,7 +341,7 @@ def _files(spark, folder):
 
 
 def land_snapshots(spark, folder):
-    return snap_src.land_snapshots(_files(spark, folder))
+    return jobs.land_snapshots_job(spark, folder, new_run_folder(spark, "land-snapshots"))
 
 
 def normalize_snapshots(spark, folder):
@@ -321,7 +365,7 @@ def departure_events(spark, folder):
 
 
 def snapshots_to_entities(spark, folder):
-    return snap.snapshots_to_entities(_files(spark, folder))
+    return jobs.snapshots_to_entities_job(spark, folder, new_run_folder(spark, "entities"))
 
 
 def latest_routes(spark, folder):
@@ -421,11 +465,11 @@ def delay_forecast(spark, folder):
 
 
 def hourly_demand_forecast(spark, folder):
-    return fc.hourly_demand_forecast(spark, staged_live(spark, folder), AS_OF)
+    return fc.hourly_demand_forecast(spark, staged_live(spark, folder, AS_OF - _dt.timedelta(days=30)), AS_OF)
 
 
 def hourly_delay_forecast(spark, folder):
-    return fc.hourly_delay_forecast(staged_live(spark, folder), AS_OF)
+    return fc.hourly_delay_forecast(staged_live(spark, folder, AS_OF - _dt.timedelta(days=30)), AS_OF)
 
 
 def publish_forecast(spark, folder):
@@ -462,7 +506,7 @@ def archive_snapshots(spark, folder):
 
 
 def feeds_to_load(spark, folder):
-    return jobs.feeds_to_load(land_gtfs_stops(spark, folder),
+    return jobs.feeds_to_load(landed_timetable(spark, folder, AS_OF)["stops"],
                               read_table(spark, folder, "load_history"))
 
 

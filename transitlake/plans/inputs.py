@@ -10,7 +10,9 @@ import datetime as _dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from transitlake.functions.time import ntz
 from transitlake.operators import timetable as tt
 from transitlake.operators.live import stage_live_departures
 from transitlake.sources import gtfs
@@ -21,9 +23,17 @@ from transitlake.sources.tables import read_table
 DEFAULT_AS_OF = _dt.datetime(2026, 3, 30, 0, 0, 0)
 
 
-def staged_live(spark: SparkSession, folder: str) -> DataFrame:
-    """Staged live departures of the folder's landed topic messages."""
-    return stage_live_departures(read_table(spark, folder, "live_departures"))
+def staged_live(spark: SparkSession, folder: str, since: _dt.datetime | None = None) -> DataFrame:
+    """Staged live departures of the folder's landed topic messages.
+
+    With ``since``, only departures whose latest version was loaded at or
+    after it.  As versions are ordered by load time first, older messages can
+    be left out of the scan.
+    """
+    landed = read_table(spark, folder, "live_departures")
+    if since is not None:
+        landed = landed.filter(F.col("consumed_at").cast("timestamp_ntz") >= ntz(since))
+    return stage_live_departures(landed)
 
 
 @dataclass
@@ -61,3 +71,8 @@ def stage_timetable(landed: dict[str, DataFrame]) -> Timetable:
 def staged_timetable(spark: SparkSession, folder: str,
                      as_of: _dt.datetime = DEFAULT_AS_OF) -> Timetable:
     return stage_timetable(landed_timetable(spark, folder, as_of))
+
+
+def staged_stop_times(spark: SparkSession, folder: str, table: str, as_of: _dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Staged stop times of one timetable version."""
+    return tt.stage_stop_times(gtfs.land_gtfs_stop_times(read_table(spark, folder, table), as_of))

@@ -17,11 +17,12 @@ from transitlake.functions.time import minus_hours, ntz, parse_iso, ts_to_epoch
 from transitlake.operators import forecast as fc
 from transitlake.operators import marts
 from transitlake.operators import schedule as sch
+from transitlake.operators import service_reports as reports
 from transitlake.operators import snapshots as snap
 from transitlake.operators import timetable as tt
 from transitlake.operators import timetable_reports as trp
 from transitlake.operators.live import stage_live_departures
-from transitlake.operators.merge import insert_if_absent
+from transitlake.operators.merge import insert_if_absent, merge_upsert
 from transitlake.plans.inputs import landed_timetable
 from transitlake.sources import archives as arc
 from transitlake.sources import gtfs
@@ -47,12 +48,16 @@ def land_snapshots_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
 
 
 def archive_snapshots_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """Write raw snapshot bodies into hourly folders and describe what was written."""
+    """Write raw snapshot bodies into hourly folders and describe all that are archived.
+
+    A file that an earlier run archived is not written again.
+    """
     rows = snap_src.archive_rows(read_table(spark, folder, "snapshot_files"))
-    rows.write.mode("overwrite").parquet(_p(out, "archive_index"))
-    written = spark.read.parquet(_p(out, "archive_index"))
-    snap_src.write_archive(written, _p(out, "archive"))
-    return written
+    index = _p(out, "archive_index")
+    known = read_current(spark, index)
+    new = rows if known is None else rows.join(known.select("source_file"), "source_file", "left_anti").select(*rows.columns)
+    snap_src.write_archive(new, _p(out, "archive"))
+    return write_version(new if known is None else known.unionByName(new), index)
 
 
 def extract_archives_job(spark: SparkSession, folder: str, out: str,
@@ -62,15 +67,15 @@ def extract_archives_job(spark: SparkSession, folder: str, out: str,
 
 
 def snapshots_to_entities_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """Backfill departure, stop and route entity tables from snapshots."""
+    """Backfill departure, stop and route entity tables from snapshots; the latest file wins, whenever it is loaded."""
     files = read_table(spark, folder, "snapshot_files")
-    for name, df, keys in (("departures", snap.snapshots_to_entities(files), ["departure_id"]),
-                           ("stops", snap.entity_stops(files), ["stop_id"]),
-                           ("routes", snap.entity_routes(files), ["route_id"])):
-        old = read_current(spark, _p(out, name))
-        merged = df if old is None else old.join(df.select(*keys), keys, "left_anti").unionByName(df)
-        write_version(merged, _p(out, name))
-    return read_current(spark, _p(out, "departures"))
+    for name, entities, key in (("departures", snap.snapshots_to_entities, "departure_id"),
+                                ("stops", snap.entity_stops, "stop_id"),
+                                ("routes", snap.entity_routes, "route_id")):
+        table = _p(out, name)
+        write_version(merge_upsert(read_current(spark, table), entities(files, versions=True), [key],
+                                   list(snap.ENTITY_VERSION)), table)
+    return read_current(spark, _p(out, "departures")).drop(*snap.ENTITY_VERSION)
 
 
 # --- timetable ---------------------------------------------------------------
@@ -249,7 +254,8 @@ def live_ingest(spark: SparkSession, folder: str, out: str) -> DataFrame:
         codec.event_id("departure").alias("id"), *codec.MESSAGE_NAMES,
         parse_iso("timestamp").alias("consumed_at"))
     flat = _changed_rows(observed)
-    landing.write_topic_files(codec.encode_events(flat), _p(out, "topic"))
+    # All versions of a departure go to one file, so they are landed together and their own timestamps decide.
+    landing.write_topic_files(codec.encode_events(flat.repartition("id")), _p(out, "topic"))
     records = landing.read_topic_files(spark, _p(out, "topic"), max_files=2)
     for q in landing.land_stream(records, _p(out, "landed"), _p(out, "rejects"),
                                  _p(out, "checkpoints")):
@@ -284,6 +290,18 @@ def refresh_marts_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
                       "on_time_pct", "avg_delay_seconds", "headway_count", "reliability_score")
 
 
+def measured_load_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Write the crowding mart with measured loads and recommend actions per route from it."""
+    staged = write_version(stage_live_departures(read_table(spark, folder, "live_departures")), _p(out, "staged_live"))
+    loaded = write_version(reports.with_measured_load(staged, read_table(spark, folder, "live_occupancy")),
+                           _p(out, "measured_loads"))
+    crowding = write_version(marts.crowding_metrics(loaded, measured="occupancy_ratio"), _p(out, "crowding_metrics"))
+    reliability = write_version(marts.reliability_metrics(staged), _p(out, "reliability_metrics"))
+    actions = marts.decision_support(reliability, marts.demand_metrics(staged), crowding,
+                                     marts.revenue_metrics(reliability))
+    return reports.measured_load_actions(actions, loaded)
+
+
 # --- forecasts ---------------------------------------------------------------
 
 def demand_forecast_refresh(spark: SparkSession, folder: str, out: str,

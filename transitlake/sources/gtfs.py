@@ -115,11 +115,12 @@ LANDERS = {
 }
 
 
-def write_landed(landed: DataFrame, path: str) -> None:
-    """Write landed rows partitioned by feed; only this load's feeds are replaced."""
+def write_landed(landed: DataFrame, path: str) -> DataFrame:
+    """Write landed rows partitioned by feed, replacing only this load's feeds; returns the whole table."""
     (landed.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("feed_id").parquet(path))
+    return landed.sparkSession.read.schema(landed.schema).parquet(path).select(*landed.columns)
 
 
 def feed_load_day(feed_id: Column) -> Column:
