@@ -180,11 +180,26 @@ def linked_within(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 
 def _within_bands(members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links within large bands ``(band, id, component, n)``, as pairs of components: blocks of members meet in cells."""
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    dealt = members.select("band", "id", "component", own.alias("own"),
-                           F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    """Links within large bands ``(band, id, component, n)``, as pairs of components: blocks of members meet in cells.
+
+    The members of a band's largest component form blocks of their own, which
+    meet the others' blocks but not each other, so a large group with a few
+    others beside it takes rows in proportion to its size.
+    """
+    largest = members.groupBy("band", "component").agg(F.count("*").alias("size")) \
+        .groupBy("band").agg(F.max(F.struct("size", "component")).alias("largest"))
+    inside = F.col("component") == F.col("largest.component")
+    blocks = lambda size: F.ceil(size / BLOCK).cast("int")
+    block = F.when(inside, F.pmod(F.xxhash64("id"), F.col("first"))) \
+        .otherwise(F.col("first") + F.pmod(F.xxhash64("id"), F.col("rest"))).cast("int")
+    last = F.col("first") + F.col("rest") - 1
+    # Members of one block meet in each of its cells, so no block needs a cell with itself.
+    others = F.when(inside, F.sequence("first", last)) \
+        .otherwise(F.array_remove(F.sequence(F.lit(0), last), F.col("own")))
+    dealt = (members.join(largest, "band")
+             .withColumns({"first": blocks(F.col("largest.size")), "rest": blocks(F.col("n") - F.col("largest.size"))})
+             .withColumn("own", block)
+             .select("band", "id", "component", "own", F.explode(others).alias("other")))
     cells = dealt.select("band", "id", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
 
     def compare(table: pa.Table) -> pa.Table:
