@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from transitlake.llm import near_duplicates as grouping
 from transitlake.llm.near_duplicates import near_duplicates, shingle_set, without_near_duplicates
 from transitlake.llm.repeats import without_repeats
 
@@ -74,3 +75,17 @@ def test_repeated_passages_equal_brute_force(workers):
     got = {r.doc_id: bytes(r.kept) for r in without_repeats(workers.createDataFrame(rows, SCHEMA)).collect()}
     assert got == brute_repeats(rows, 50)
     assert without_repeats(workers.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_blocks_of_a_large_band_lose_no_link(workers, monkeypatch):
+    monkeypatch.setattr(grouping, "BLOCK", 3)
+    words = [f"w{i}" for i in range(40)]
+    texts = {i: " ".join(words + [f"own{i}"]) for i in range(10)}  # one component
+    texts |= {i: " ".join(words[:36] + [f"other{i}"]) for i in (10, 11)}  # like the first ones
+    texts |= {i: " ".join(f"v{i // 2}x{j}" for j in range(30)) + f" end{i}" for i in range(20, 30)}  # alike in twos
+    members = workers.createDataFrame([(1, i, 0 if i < 10 else i, len(texts)) for i in texts],
+                                    "band long, id long, component long, n long")
+    source = workers.createDataFrame(list(texts.items()), "id long, text string")
+    links = grouping._within_bands(members, source, 2, 80)
+    groups = {r.node: r.component for r in grouping.components(links).collect()}
+    assert groups == {0: 0, 10: 0, 11: 0} | {i: i - i % 2 for i in range(20, 30)}
