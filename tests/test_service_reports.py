@@ -115,6 +115,19 @@ def test_recent_reports_are_unchanged_by_the_early_bound(spark, odd):
         assert sorted(report(staged_live(spark, odd), AS_OF).collect(), key=str) == sorted(query(spark, odd).collect(), key=str)
 
 
+def test_old_routes_and_departures_without_load_time_are_reported(spark, scratch):
+    day = _dt.timedelta(days=1)
+    undated = live_row("undated", BASE_EPOCH, 60, timestamp="unreadable")[:-1] + (None,)
+    by_text = live_row("by text", BASE_EPOCH, 60, timestamp="2026-03-29T08:00:00")[:-1] + (None,)
+    live_df(spark, [live_row("new", BASE_EPOCH, 60, route="BART:new", consumed=AS_OF - day),
+                    live_row("old", BASE_EPOCH, 60, route="BART:old", consumed=AS_OF - 60 * day),
+                    live_row("old", BASE_EPOCH, 60, route="BART:old")[:-1] + (None,),
+                    undated, by_text]).write.parquet(f"{scratch}/live_departures.parquet")
+    assert {r.id for r in catalog.live_feed(spark, scratch).collect()} == {"new", "undated", "by text"}
+    hours = catalog.hourly_delay_forecast(spark, scratch).groupBy("route_id").count().collect()
+    assert {tuple(r) for r in hours} == {("BART:new", 24), ("BART:old", 24), ("BART:50000", 24)}
+
+
 def test_snapshot_jobs_run_twice(spark, odd, scratch):
     for job in (jobs.archive_snapshots_job, jobs.snapshots_to_entities_job):
         first = sorted(job(spark, odd, scratch).collect(), key=str)

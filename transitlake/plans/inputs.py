@@ -28,7 +28,8 @@ def staged_live(spark: SparkSession, folder: str, since: _dt.datetime | None = N
 
     With ``since``, only departures whose latest version was loaded at or
     after it.  As versions are ordered by load time first, older messages can
-    be left out of the scan.
+    be left out of the scan.  Departures without a load time are left out too:
+    reports that need them, or every route ever seen, read the whole table.
     """
     landed = read_table(spark, folder, "live_departures")
     if since is not None:
