@@ -8,6 +8,8 @@ different ones, and nobody without the key can tell the original.
 
 Only valid values count: card numbers must pass the Luhn test (and their
 pseudonyms do), IP addresses and dates must exist.  Other numbers stay.
+Card numbers are also found between other numbers on the same line.  Dates
+with slashes are day/month, or month/day where only that exists.
 Everything is built from column expressions.
 
 Defined results: NULL stays NULL, and text without personal data stays as it
@@ -24,18 +26,28 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 
-#: What to look for, in order of precedence (Java regular expressions).
+SSN = r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\d-])"
+DATE = r"(?<![\d.-])(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?![\d])"
+LOCAL_PHONE = r"(?<!\d)\(\d{3}\) ?\d{3}-\d{4}(?!\d)|(?<![\d-])\d{3}-\d{3}-\d{4}(?!\d)"
+#: How card numbers are written beside other numbers.
+CARD_FORMS = (r"\d{13,19}(?!\d)", r"\d{4}([ -])\d{4}\1\d{4}\1\d{4}(?!\d)", r"\d{4}([ -])\d{6}\1\d{4,5}(?!\d)",
+              r"\d{4}([ -])(?:\d{4}\1){3}\d{1,3}(?!\d)")
+#: No number of a fixed format begins after the next space.
+SAME = rf"(?! (?:{SSN}|{DATE}|{LOCAL_PHONE}))"
+
+#: What to look for, in order of precedence (Java regular expressions).  "card" is any row of digits that is long enough.
 PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\.?\d)",
-    "card": r"(?<![\d-])\d(?:[ -]?\d){12,18}(?![ -]?\d)",
-    "phone": r"(?:\+\d{1,3}[ .-]?(?:\(\d{1,5}\)[ .-]?)?\d{2,5}(?:[ .-]?\d{2,5}){1,4}|(?<!\d)\(\d{3}\) ?\d{3}-\d{4}|"
-             r"(?<![\d-])\d{3}-\d{3}-\d{4})(?!\d)",
-    "ssn": r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\d-])",
-    "date": r"(?<![\d.-])(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?![\d])",
+    "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,5}\)[ .-]?)?\d{2,5}"
+             rf"(?:{SAME}(?! \d{{4}}[ -]?\d{{4}}[ -]?\d{{4}})[ .-]?\d{{2,5}}){{1,4}}(?!\d)|{LOCAL_PHONE}",
+    "ssn": SSN,
+    "date": DATE,
+    "card": rf"(?<![\d-])\d(?:{SAME}[ -]?\d){{12,}}+",
 }
 ANY = "|".join(PATTERNS.values())
 DATE_FORMATS = {r"^\d{4}-": "yyyy-MM-dd", r"\.": "dd.MM.yyyy", "/": "dd/MM/yyyy"}
+MONTH_FIRST = "MM/dd/yyyy"
 #: Days from 1700-01-01 to 2099-12-31 are a whole calendar cycle: 189 * 773.
 CYCLE = (189, 773)
 
@@ -88,11 +100,40 @@ def _luhn(digits: Column) -> Column:
     return F.aggregate(values, F.lit(0), lambda total, v: total + v)
 
 
+def _is_card(value: Column) -> Column:
+    digits = F.regexp_replace(value, "[ -]", "")
+    return F.when(F.length(digits).between(13, 19), _luhn(digits) % 10 == 0).otherwise(False)
+
+
 def _card(value: Column, key: str) -> Column:
     body = permute_text(value.substr(F.lit(1), F.length(value) - 1), key, "card")
     check = F.pmod(-_luhn(F.concat(F.regexp_replace(body, "[ -]", ""), F.lit("0"))), F.lit(10))
-    return F.when(_luhn(F.regexp_replace(value, "[ -]", "")) % 10 == 0, F.concat(body, check.cast("string"))) \
-        .otherwise(value)
+    return F.concat(body, check.cast("string"))
+
+
+def _cards_among(numbers: Column, key: str) -> Column:
+    """A row of numbers with the card numbers in it replaced; where two overlap, the first counts."""
+    groups = F.split(numbers, "(?<=[ -])")
+
+    def card_at(first: Column) -> Column:
+        ahead = F.array_join(F.slice(groups, first + 1, 5), "")
+        card = F.get(F.filter(F.array(*(F.regexp_extract(ahead, f"^{form}", 0) for form in CARD_FORMS)), _is_card), F.lit(0))
+        return F.struct(first.alias("first"), card.alias("card"))
+    found = F.filter(F.transform(F.sequence(F.lit(0), F.size(groups) - 1), card_at), lambda c: c["card"].isNotNull())
+    placed = F.transform(found, lambda c: F.struct(
+        c["first"].alias("first"), (c["first"] + F.size(F.split(c["card"], "[ -]"))).alias("next"), c["card"].alias("card")))
+    none = F.array().cast("array<struct<first: int, next: int, card: string>>")
+    after = lambda cards, i: F.coalesce(F.get(cards, i)["next"], F.lit(0))
+    apart = F.aggregate(placed, none, lambda kept, c: F.when(
+        c["first"] >= after(kept, F.size(kept) - 1), F.concat(kept, F.array(c))).otherwise(kept))
+
+    def woven(cards: Column) -> Column:
+        part = lambda first, end: F.array_join(F.slice(groups, first + 1, end - first), "")
+        pieces = F.transform(cards, lambda c, i: F.concat(
+            part(after(cards, i - 1), c["first"]), _card(c["card"], key),
+            F.regexp_extract(F.get(groups, c["next"] - 1), "[ -]$", 0)))
+        return F.concat(F.array_join(pieces, ""), part(after(cards, F.size(cards) - 1), F.size(groups)))
+    return F.get(F.transform(F.array(apart), woven), F.lit(0))
 
 
 def _ip(value: Column, key: str) -> Column:
@@ -110,7 +151,14 @@ def _date(value: Column, key: str) -> Column:
         since = F.datediff(F.try_to_timestamp(value, F.lit(pattern)).cast("date"), first)
         moved = F.date_add(first, permute_number(since, CYCLE, key, "date").cast("int"))
         out = F.when(value.rlike(sign) & since.between(0, days - 1), F.date_format(moved, pattern)).otherwise(out)
-    return out
+    # Month/day dates move among themselves (on until the day is no month), so no day/month date gets the same pseudonym.
+    since = F.datediff(F.try_to_timestamp(value, F.lit(MONTH_FIRST)).cast("date"), first).cast("long")
+    on = lambda n: permute_number(n, CYCLE, key, "date")
+    to_date = lambda n: F.date_add(first, n.cast("int"))
+    moved = F.aggregate(F.sequence(F.lit(1), F.lit(64)), on(since),
+                        lambda n, _: F.when(F.day(to_date(n)) > 12, n).otherwise(on(n)))
+    return F.when(value.rlike(r"^\d\d/(?:1[3-9]|[23]\d)/") & since.between(0, days - 1),
+                  F.date_format(to_date(moved), MONTH_FIRST)).otherwise(out)
 
 
 def pseudonym(value: Column, key: str) -> Column:
@@ -120,8 +168,9 @@ def pseudonym(value: Column, key: str) -> Column:
     country = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0)
     phone = F.concat(country, permute_text(value.substr(F.length(country) + 1, F.length(value)), key, "phone"))
     is_a = lambda kind: value.rlike(f"^(?:{PATTERNS[kind]})$")
-    return (F.when(is_a("email"), email).when(is_a("ip"), _ip(value, key)).when(is_a("card"), _card(value, key))
-            .when(is_a("phone"), phone).when(is_a("ssn"), permute_text(value, key, "ssn")).otherwise(_date(value, key)))
+    return (F.when(is_a("email"), email).when(is_a("ip"), _ip(value, key)).when(is_a("phone"), phone)
+            .when(is_a("ssn"), permute_text(value, key, "ssn")).when(is_a("date"), _date(value, key))
+            .when(_is_card(value), _card(value, key)).otherwise(_cards_among(value, key)))
 
 
 def pseudonymize(text: Column, key: str) -> Column:
