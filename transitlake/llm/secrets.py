@@ -33,8 +33,8 @@ ASSIGNED = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 
-#: A string worth testing: long, unbroken, with a digit.
-CANDIDATE = re.compile(r"(?<![\w@/+.=-])(?=[A-Za-z+/_=-]{0,60}[0-9])[A-Za-z0-9+/_=-]{20,}(?![\w@.])", re.ASCII)
+#: A string worth testing: long, unbroken, not only signs; it may end a sentence, but not go on after a full stop.
+CANDIDATE = re.compile(r"(?<![\w@/+.=-])(?=[+/_=-]*+[A-Za-z0-9])[A-Za-z0-9+/_=-]{20,}(?![\w@]|\.\w)", re.ASCII)
 UUID = re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
 NAMED_DIGEST = re.compile(r"(md5|sha-?\d{1,3}|digest|checksum|integrity|commit|etag)\W{0,4}$", re.IGNORECASE)
 #: A random string has fewer characters per token than this.
