@@ -17,8 +17,9 @@ from transitlake.llm.components import written
 from transitlake.session import new_run_folder
 from transitlake.sources.tables import read_table
 
-#: Texts further than this from every known language are rejected.
-LEAST_LANGUAGE_SCORE = 0.3
+#: Texts further than this from every known language are rejected.  Held-out texts in known languages, short ones too,
+#: score above it; most texts of more than a few lines in unknown languages score below.
+LEAST_LANGUAGE_SCORE = 0.35
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

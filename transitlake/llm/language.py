@@ -68,7 +68,7 @@ class LanguageProfiles:
 
     def __init__(self, profiles: dict[str, list[int]]):
         self.languages = sorted(profiles)
-        self.ranks = np.full((len(self.languages), CELLS), PROFILE, np.int16)
+        self.ranks = np.full((len(self.languages), CELLS), 2 * PROFILE, np.int16)  # too far from any rank
         for row, language in zip(self.ranks, self.languages):
             row[profiles[language]] = np.arange(len(profiles[language]))
 
@@ -77,7 +77,8 @@ class LanguageProfiles:
         cells = ranked(ngram_counts(text)) if self.languages else ()
         if not len(cells):
             return UNKNOWN, 0.0
-        distance = np.abs(self.ranks[:, cells] - np.arange(len(cells), dtype=np.int16)).sum(1, dtype=np.int64)
+        apart = np.abs(self.ranks[:, cells] - np.arange(len(cells), dtype=np.int16))
+        distance = np.minimum(apart, PROFILE).sum(1, dtype=np.int64)
         best = int(distance.argmin())
         return self.languages[best], float(1 - distance[best] / (PROFILE * len(cells)))
 
