@@ -30,7 +30,7 @@ UNKNOWN = "und"
 CELLS = 1 << 16
 #: N-grams in a profile.
 PROFILE = 400
-#: Most labelled rows that profiles are learned from.
+#: About the most labelled rows that the profile of one language is learned from.
 SAMPLE_ROWS = 20_000
 
 
@@ -87,15 +87,18 @@ def learn_profiles(labelled: DataFrame, text: str = "text", language: str = "lan
                    sample_rows: int = SAMPLE_ROWS) -> LanguageProfiles:
     """Learn one profile per language from labelled texts.
 
-    At most about ``sample_rows`` rows are used, spread evenly over the table
-    by a hash of the text.  Only the finished profiles (a few hundred numbers
-    per language) reach the driver.
+    At most about ``sample_rows`` rows of each language are used, spread evenly
+    over the table by a hash of the text; every language with a text gets a
+    profile.  Only the finished profiles (a few hundred numbers per language)
+    reach the driver.
     """
     rows = labelled.where(F.col(text).isNotNull() & F.col(language).isNotNull()) \
         .select(F.col(text).alias("text"), F.col(language).alias("lang"))
-    share = min(1.0, sample_rows / max(1, labelled.where(F.col(language).isNotNull()).count()))
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000)) \
-        if share < 1 else rows
+    place = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
+    # Copies of a text share a place, so the first place that has a text is always taken.
+    limits = rows.groupBy("lang").agg(
+        F.greatest(F.lit(1e6 * sample_rows) / F.count("*"), F.min(place) + 1).alias("limit"))
+    sample = rows.join(F.broadcast(limits), "lang").where(place < F.col("limit")).select("text", "lang")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
