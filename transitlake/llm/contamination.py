@@ -6,30 +6,29 @@ Seeds of the benchmark items and of the documents are joined, and every hit
 is verified by laying the item over the document at that place and counting
 equal words.  Everything is built from DataFrame operations.
 
-Seeds start at the longer half of an item's words.  While these words are few
-(``FIRST_WORDS``), documents are hashed at those words only and the seeds are
-broadcast; beyond that every place is hashed and both sides are shuffled by
-seed.  Both ways find the same.
+Seeds start at every word of an item from which a mask fits into the item.
+Documents are hashed at every place whose words under ``PAIR`` may stand in an
+item, as a table of marks tells.
 
 Defined results: words are runs of letters and digits, in lower case; items
-of fewer than ``least`` words, NULL texts and rows without an id are never
+of fewer than ``least`` words (of which one may differ), NULL texts and rows without an id are never
 matched; of repeated ids each text is looked at.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Hashed positions of each mask.
-MASKS = ((0, 1, 2, 4, 5), (0, 1, 3, 4, 6))
+#: Hashed positions of each mask.  Among seven words, one mask at least passes over any one of them.
+MASKS = ((0, 2, 3, 4, 5), (0, 1, 2, 5, 6), (0, 2, 3, 4, 6))
+#: What all masks hash.
+PAIR = (0, 2)
 #: An item is found where at least this share of its words, and this many, stand in the document.
 MATCHED_SHARE = 0.5
 MATCHED_WORDS = 7
-#: Up to so many first words of seeds, documents are searched at those words only.
-FIRST_WORDS = 20_000
+#: Places in the table of marks.
+MARKS = 1 << 18
 
 
 def words(text: Column) -> Column:
@@ -37,12 +36,22 @@ def words(text: Column) -> Column:
     return F.split(F.lower(text), r"[^\p{L}\p{N}]+")
 
 
-def seeds(tokens: Column, anchors: Callable[[Column, Column], Column]) -> Column:
-    """``array<struct<at, seed>>``: the hash under each mask at every place that ``anchors(word, at)`` selects."""
-    places = F.sequence(F.lit(0), F.greatest(F.size(tokens) - 1, F.lit(0)))
-    chosen = F.filter(places, lambda at: anchors(F.get(tokens, at), at))
+def places(tokens: Column) -> Column:
+    """Where the shortest mask fits into the text."""
+    last = F.size(tokens) - 1 - min(mask[-1] for mask in MASKS)
+    return F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
+
+
+def mark(tokens: Column, at: Column) -> Column:
+    """The place in the table of marks of the two words that all masks hash."""
+    return F.pmod(F.xxhash64(*(F.get(tokens, at + i) for i in PAIR)), F.lit(MARKS)).cast("int")
+
+
+def seeds(tokens: Column, chosen: Column) -> Column:
+    """``array<struct<at, seed>>``: the hash under each mask at the chosen places, NULL where it runs past the end."""
     return F.flatten(F.transform(chosen, lambda at: F.array(*(
-        F.struct(at.alias("at"), F.xxhash64(F.lit(number), *(F.get(tokens, at + i) for i in mask)).alias("seed"))
+        F.struct(at.alias("at"), F.when(at + mask[-1] < F.size(tokens), F.xxhash64(
+            F.lit(number), *(F.get(tokens, at + i) for i in mask))).alias("seed"))
         for number, mask in enumerate(MASKS)))))
 
 
@@ -53,34 +62,37 @@ def find_passages(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", tex
     wanted = (items.where(F.col(item_id).isNotNull())
               .select(F.col(item_id).alias("item_id"), F.filter(words(F.col(item_text)), lambda word: word != "").alias("item"))
               .where(F.size("item") >= least))
-    # Seeds start at an item's longer words, which few other texts hold.
-    middle = F.element_at(F.array_sort(F.transform("item", F.length)), F.ceil((F.size("item") + 1) / 2).cast("int"))
-    keys = (wanted.withColumn("middle", middle)
-            .select("item_id", "item", F.explode(seeds(
-                F.col("item"), lambda word, at: (F.length(word) >= F.col("middle")) & (at < F.size("item") - 4))).alias("s"))
-            .select("item_id", F.col("s.at").alias("item_at"), F.col("s.seed").alias("seed"),
-                    F.get("item", F.col("s.at")).alias("first")))
-    first_words = [r["first"] for r in keys.select("first").distinct().limit(FIRST_WORDS + 1).collect()]
-    few = len(first_words) <= FIRST_WORDS
-    keys = F.broadcast(keys.drop("first")) if few else keys.drop("first")
+    item = F.col("item")
+    keys = wanted.select("item_id", F.explode(seeds(item, places(item))).alias("s")) \
+        .select("item_id", F.col("s.at").alias("item_at"), F.col("s.seed").alias("seed")).where(F.col("seed").isNotNull())
+    marks = bytearray(MARKS)
+    marked = [r.mark for r in wanted.select(F.explode(F.transform(places(item), lambda at: mark(item, at))).alias("mark"))
+              .distinct().collect()]
+    for place in marked:
+        marks[place] = 1
+    if len(marked) < MARKS // 2:
+        keys = F.broadcast(keys)
+    tokens = F.col("tokens")
+    marked_places = F.filter(places(tokens), lambda at: F.lit(bytes(marks)).substr(mark(tokens, at) + 1, F.lit(1)) == F.lit(b"\1"))
 
     texts = docs.where(F.col(doc_id).isNotNull() & F.col(text).isNotNull()) \
         .select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     hits = (texts.select("doc_id", words(F.col("text")).alias("tokens"))
-            .select("doc_id", F.explode(seeds(
-                F.col("tokens"), lambda word, at: word.isin(first_words) if few else F.lit(True))).alias("s"))
+            .select("doc_id", F.explode(seeds(tokens, marked_places)).alias("s"))
             .select("doc_id", F.col("s.at").alias("at"), F.col("s.seed").alias("seed"))
             .join(keys, "seed")
-            .groupBy("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("begins")).agg(F.count("*").alias("hits")))
+            .select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("begins")).distinct())
 
     part = lambda array, offset: F.slice(array, F.greatest(offset, F.lit(0)) + 1, F.size("item"))
     same = F.zip_with(part(words(F.col("text")), F.col("begins")), part(F.col("item"), -F.col("begins")),
-                      lambda a, b: a == b)
+                      lambda a, b: F.coalesce(a == b, F.lit(False)))
+    enough = F.least(F.lit(least), F.size("item") - 1)
     laid = (hits.join(wanted, "item_id").join(texts, "doc_id")
-            .withColumn("matched", F.size(F.filter(same, lambda equal: equal)))
-            .where((F.col("matched") >= least) & (F.col("matched") >= share * F.size("item"))))
+            .select("doc_id", "item_id", F.size("item").alias("words"), enough.alias("enough"),
+                    F.size(F.filter(same, lambda equal: equal)).alias("matched"))
+            .where((F.col("matched") >= F.col("enough")) & (F.col("matched") >= share * F.col("words"))))
     return laid.groupBy("doc_id", "item_id").agg(F.max("matched").alias("matched_words"),
-                                                 F.max(F.size("item")).alias("item_words"))
+                                                 F.max("words").alias("item_words"))
 
 
 def without_passages(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", **options) -> DataFrame:
