@@ -10,6 +10,9 @@ Seeds start at every word of an item from which a mask fits into the item.
 Documents are hashed at every place whose words under ``PAIR`` may stand in an
 item, as a table of marks tells.
 
+An item is also found by a part of it: in a long item, a window of ``WINDOW``
+words is judged like a whole item of that length.
+
 Defined results: words are runs of letters and digits, in lower case; items
 of fewer than ``least`` words (of which one may differ), NULL texts and rows without an id are never
 matched; of repeated ids each text is looked at.
@@ -24,9 +27,11 @@ from pyspark.sql import functions as F
 MASKS = ((0, 2, 3, 4, 5), (0, 1, 2, 5, 6), (0, 2, 3, 4, 6))
 #: What all masks hash.
 PAIR = (0, 2)
-#: An item is found where at least this share of its words, and this many, stand in the document.
+#: An item is found where at least this share of its words, or of a window of it, and this many, stand in the document.
 MATCHED_SHARE = 0.5
 MATCHED_WORDS = 7
+#: Half of this is 13 words in a row, a usual measure of overlap with benchmarks.
+WINDOW = 26
 #: Places in the table of marks.
 MARKS = 1 << 18
 
@@ -55,6 +60,17 @@ def seeds(tokens: Column, chosen: Column) -> Column:
         for number, mask in enumerate(MASKS)))))
 
 
+def equal_words(same: Column) -> Column:
+    """``struct<matched, window>``: how many are true, in all and at most in ``WINDOW`` neighbours."""
+    one = lambda at: F.when(F.get(same, at), 1).otherwise(0)
+    state = lambda matched, now, window: F.struct(matched.alias("matched"), now.alias("now"), window.alias("window"))
+
+    def step(s: Column, at: Column) -> Column:
+        now = s["now"] + one(at) - one(at - WINDOW)
+        return state(s["matched"] + one(at), now, F.greatest(s["window"], now))
+    return F.aggregate(F.sequence(F.lit(0), F.size(same)), state(F.lit(0), F.lit(0), F.lit(0)), step)
+
+
 def find_passages(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text",
                   item_id: str = "item_id", item_text: str = "text",
                   share: float = MATCHED_SHARE, least: int = MATCHED_WORDS) -> DataFrame:
@@ -89,8 +105,10 @@ def find_passages(docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", tex
     enough = F.least(F.lit(least), F.size("item") - 1)
     laid = (hits.join(wanted, "item_id").join(texts, "doc_id")
             .select("doc_id", "item_id", F.size("item").alias("words"), enough.alias("enough"),
-                    F.size(F.filter(same, lambda equal: equal)).alias("matched"))
-            .where((F.col("matched") >= F.col("enough")) & (F.col("matched") >= share * F.col("words"))))
+                    F.explode(F.transform(F.array(same), equal_words)).alias("equal"))
+            .select("*", F.col("equal.matched").alias("matched"))
+            .where((F.col("matched") >= F.col("enough")) & (F.col("matched") >= share * F.col("words"))
+                   | (F.col("equal.window") >= F.greatest(F.lit(least), F.lit(share * WINDOW)))))
     return laid.groupBy("doc_id", "item_id").agg(F.max("matched").alias("matched_words"),
                                                  F.max("words").alias("item_words"))
 
