@@ -42,12 +42,21 @@ BESIDE_NAME = re.compile(
     r"menu|breadcrumbs?|sidebar|footer|masthead|header|comments?|replies|disqus|related|recommended|share|social|"
     r"cookies?|consent|notice|newsletter|subscribe|signup|login|popup|modal|complementary|contentinfo|search)"
     r"(?:$|[\s_-]|\d)", re.IGNORECASE)
+#: Names of page layouts and of an article's own head: they don't set an article apart.
+LAYOUT_NAME = re.compile(r"[\w-]*[_-](?:sidebar|header|nav|navbar|menu|banner|footer)(?:[_-][\w-]*)?|"
+                         r"(?:sidebar|header|nav|navbar|menu|banner|footer)[_-][\w-]*", re.IGNORECASE)
+HEAD_NAME = re.compile(r"(?:[\w-]*[_-])?header(?:[_-][\w-]*)?", re.IGNORECASE)
 MARKUP = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.DOTALL)
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 #: Characters that HTML counts as white space, and the no-break space.
 SPACE = re.compile(r"\s+")
 
 
+def is_beside(names: str, but: re.Pattern | None = None) -> bool:
+    """Does any of an element's names, but those of a pattern, say that it is beside the article?"""
+    return any(BESIDE_NAME.search(name) for name in names.split() if not (but and but.fullmatch(name)))
+
+
 class Block(NamedTuple):
     text: str
     words: int
@@ -59,8 +68,9 @@ class Block(NamedTuple):
 
 def blocks(html: str) -> Iterator[Block]:
     """The text blocks of a page, in page order."""
-    open_tags: list[tuple[str, bool]] = []  # name, and whether its content is beside the article
+    open_tags: list[tuple[str, int, int]] = []  # name, and what it adds to ``beside`` and ``layout``
     article, link, beside = 0, 0, 0
+    layout = 0  # open elements that are beside the article by a layout's name only, unless an article is inside
     heading = False
     pieces: list[tuple[str, bool]] = []
 
@@ -69,7 +79,7 @@ def blocks(html: str) -> Iterator[Block]:
         if text:
             words = len(text.split(" "))
             linked = len(unescape(" ".join(p for p, in_link in pieces if in_link)).split())
-            yield Block(text, words, min(1.0, linked / words), heading, article > 0, beside > 0)
+            yield Block(text, words, min(1.0, linked / words), heading, article > 0, beside + layout > 0)
         pieces.clear()
 
     at, size = 0, len(html)
@@ -99,22 +109,26 @@ def blocks(html: str) -> Iterator[Block]:
         elif name in INLINE or name in VOID:
             continue
         elif not closing:
-            named = NAMES.findall(tag[3]) if tag[3] else ()
-            aside = name in BESIDE or name == "header" and not article or \
-                name not in ("body", "html", "article", "main") and \
-                any(BESIDE_NAME.search("".join(n)) for n in named)
             if open_tags and open_tags[-1][0] == "p":  # a paragraph ends where the next element begins
-                beside -= open_tags.pop()[1]
-            if name == "p" and not aside:
+                _, aside, by_layout = open_tags.pop()
+                beside, layout = beside - aside, layout - by_layout
+            names = " ".join("".join(n) for n in NAMES.findall(tag[3])) if tag[3] else ""
+            aside, by_layout = int(name in BESIDE or name == "header" and not article), 0
+            if name in ("article", "main"):
+                by_layout = -layout
+            elif not aside and name not in ("body", "html") and is_beside(names, HEAD_NAME if article else None):
+                by_layout = int(not is_beside(names, LAYOUT_NAME))
+                aside = 1 - by_layout
+            if name == "p" and not aside and not by_layout:
                 continue
-            open_tags.append((name, aside))
-            beside += aside
+            open_tags.append((name, aside, by_layout))
+            beside, layout = beside + aside, layout + by_layout
             article += name in ("article", "main")
-        elif any(name == n for n, _ in open_tags):
+        elif any(name == n for n, *_ in open_tags):
             link = 0
             while open_tags:
-                ended, aside = open_tags.pop()
-                beside -= aside
+                ended, aside, by_layout = open_tags.pop()
+                beside, layout = beside - aside, layout - by_layout
                 article -= ended in ("article", "main")
                 if ended == name:
                     break
@@ -182,6 +196,38 @@ LABELLED = """
 28  0.8   3 1.0   4 1.0  0 0 0 0  0
 35  0.0  20 0.0  22 0.0  0 0 1 0  0
 22  0.0  35 0.0   0 0.0  0 0 1 0  0
+ 1  0.0   1 1.0  20 0.0  1 1 0 1  1
+20  0.0   1 0.0   0 0.0  0 1 0 1  1
+20  0.0   1 1.0   0 0.0  0 1 0 1  1
+ 6  0.0   5 1.0   4 0.0  0 1 0 1  1
+ 4  0.0   2 1.0   2 1.0  0 1 0 1  1
+ 9  0.0   4 1.0   3 1.0  1 1 0 1  1
+ 5  0.5  20 0.0  18 0.0  0 1 0 1  1
+ 8  0.8  25 0.0  30 0.0  0 1 0 1  1
+ 4  1.0  30 0.0  25 0.0  0 1 0 1  1
+ 6  1.0   3 1.0  20 0.0  1 1 0 1  1
+ 3  1.0  12 0.0   0 0.0  0 1 0 1  1
+ 5  0.5  20 0.0   0 0.0  0 1 0 1  1
+ 5  0.6  20 0.0   4 0.0  0 1 0 1  1
+ 2  1.0   2 1.0   0 0.0  0 1 0 1  0
+ 9  1.0   8 1.0   0 0.0  0 1 0 1  0
+ 2  1.0  20 0.0   2 1.0  0 1 0 1  0
+ 2  1.0   2 1.0   2 1.0  0 1 0 1  0
+ 9  1.0  20 1.0   1 0.0  0 1 0 1  0
+ 4  1.0   4 1.0   4 1.0  0 1 0 1  0
+ 4  1.0  20 0.0   4 1.0  0 1 0 1  0
+ 4  1.0   4 1.0   0 0.0  0 1 0 1  0
+ 8  1.0   8 1.0  20 0.0  0 1 0 1  0
+ 9  1.0  20 0.0   9 1.0  0 1 0 1  0
+ 8  1.0  20 0.0   0 0.0  0 1 0 1  1
+12  0.8  15 0.0   6 0.0  0 1 0 1  1
+ 2  1.0  15 0.0   0 0.0  0 1 0 1  1
+ 2  1.0  15 0.0  20 0.0  0 1 0 1  1
+ 1  0.0   1 1.0  20 0.0  1 0 0 0  1
+20  0.0   1 0.0   0 0.0  0 0 0 0  1
+20  0.0   1 1.0   0 0.0  0 0 0 0  1
+15  0.0   3 1.0   2 1.0  0 0 0 0  1
+20  0.0   1 1.0   0 0.0  0 0 0 1  0
 """
 
 
