@@ -24,7 +24,7 @@ from __future__ import annotations
 import base64
 import os
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -204,13 +204,16 @@ class ByteLevelBPE:
         def decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             token = {rank: token for token, rank in shared.value}.__getitem__
             for rows in columns:
-                ends = rows.offsets.to_numpy()
-                ids = rows.values.to_numpy(zero_copy_only=False)
-                yield pa.array([b"".join(map(token, ids[a:b].tolist())) for a, b in zip(ends, ends[1:])],
-                               pa.binary())
+                yield _decoded(rows, token)
+
+        def both(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for ids in encode(columns):
+                yield pa.StructArray.from_arrays([ids, _decoded(ids, _codec(shared.value, pattern).token.__getitem__)],
+                                                 ["ids", "decoded"])
 
         self._encode = F.arrow_udf(encode, "array<int>")
         self._decode = F.arrow_udf(decode, "binary")
+        self._both = F.arrow_udf(both, "ids array<int>, decoded binary")
 
     def encode(self, text: Column) -> Column:
         """The token ids of a text, as ``array<int>``; empty for NULL."""
@@ -220,9 +223,21 @@ class ByteLevelBPE:
         """The bytes that a row of token ids stands for."""
         return self._decode(F.coalesce(ids, F.array().cast("array<int>")))
 
+    def encode_and_decode(self, text: Column) -> Column:
+        """``struct<ids, decoded>``: the token ids of a text and the bytes they stand for, from one Python worker."""
+        return self._both(text)
+
+
+def _decoded(rows: pa.ListArray, token: Callable[[int], bytes]) -> pa.Array:
+    """The joined token bytes of each row of ids."""
+    ends = rows.offsets.to_numpy()
+    ids = rows.values.to_numpy(zero_copy_only=False)
+    return pa.array([b"".join(map(token, ids[a:b].tolist())) for a, b in zip(ends, ends[1:])], pa.binary())
+
 
 def encode_and_decode(docs: DataFrame, bpe: ByteLevelBPE, text: str = "text",
                       ids_as: str = "token_ids", decoded_as: str = "decoded") -> DataFrame:
-    """Add the token ids of a text column and the bytes they decode to; all rows and columns stay."""
-    encoded = docs.withColumn(ids_as, bpe.encode(F.col(text)))
-    return encoded.withColumn(decoded_as, bpe.decode(F.col(ids_as)))
+    """Add the token ids of a text column and the bytes they decode to; all rows and other columns stay."""
+    kept = [F.col(f"doc.`{c}`") for c in docs.columns if c not in (ids_as, decoded_as)]
+    coded = docs.select(F.struct("*").alias("doc"), bpe.encode_and_decode(F.col(text)).alias("coded"))
+    return coded.select(*kept, F.col("coded.ids").alias(ids_as), F.col("coded.decoded").alias(decoded_as))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, _parse_datatype_string
@@ -40,3 +40,17 @@ def text_function(function: Callable, returns: str | DataType) -> Callable[[Colu
 
     return F.arrow_udf(batches, kind)
 
+
+
+def distinct_sample(rows: DataFrame, size: int) -> DataFrame:
+    """Up to ``size`` different texts for each label of ``(text, label)``, one row each.
+
+    Texts are chosen by a hash, so the choice is spread over the table and the
+    same in every run; copies of a text neither crowd out others nor vanish together.
+    """
+    hashed = rows.withColumn("place", F.xxhash64("text"))
+    by_place = Window.partitionBy("label").orderBy("place")
+    limits = (hashed.select("label", "place").distinct().withColumn("n", F.row_number().over(by_place))
+              .where(F.col("n") <= size).groupBy("label").agg(F.max("place").alias("limit")))
+    chosen = hashed.join(limits, "label").where(F.col("place") <= F.col("limit"))
+    return chosen.dropDuplicates(["label", "place"]).select("text", "label")

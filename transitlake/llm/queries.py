@@ -8,12 +8,13 @@ and ``labels`` as Parquet.
 from __future__ import annotations
 
 import os
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlake.llm import (bpe, contamination, language, main_text, near_duplicates, nearest_vectors, pseudonyms,
-                             repeats, secrets, toxicity)
+                             quality, repeats, secrets, token_alignment, toxicity)
 from transitlake.llm.columns import prepare_workers
 from transitlake.sources.tables import read_table
 
@@ -60,8 +61,15 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The secret key of pseudonyms: the session setting ``spark.transitlake.pseudonymKey``."""
-    return spark.conf.get("spark.transitlake.pseudonymKey", "set your own key")
+    """The secret key of pseudonyms: the session setting ``spark.transitlake.pseudonymKey``.
+
+    Without it the session gets a random key, so that nobody can undo the
+    pseudonyms; they are then linked within the session only.
+    """
+    setting = "spark.transitlake.pseudonymKey"
+    if not spark.conf.get(setting, ""):
+        spark.conf.set(setting, token_hex(32))
+    return spark.conf.get(setting)
 
 
 def document_pseudonyms(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,3 +126,22 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", *(of_kind(kind) for kind in secrets.KINDS),
         F.sha2(secrets.spans_text(known), 256).alias("base_sha256"),
         secrets.spans_text(F.col("spans")).alias("spans"))
+
+
+def document_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece vocabulary meet in every document, weighted over the corpus."""
+    prepare_workers(spark)
+    files = [token_alignment.read_file(spark, os.path.join(os.environ["TOKENIZER_DIR"], name))
+             for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return token_alignment.align_tokenizers(read_table(spark, folder, "documents"), *files)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learned from the labels outside the held-out fold."""
+    prepare_workers(spark)
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = read_table(spark, folder, "labels").where(~held_out(F.col("doc_id"), 5, 0)).select("doc_id", "quality")
+    model = quality.train(docs.join(labels, "doc_id"))
+    scored = docs.select("doc_id", held_out(F.col("doc_id"), 5, 0).alias("held_out"),
+                         quality.quality(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))

@@ -33,6 +33,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from transitlake.llm.columns import distinct_sample
+
 #: Distances of the second and third letter of a triple from the first.
 GAPS = tuple((a, b) for b in range(2, 6) for a in range(1, b))
 #: Weight of each further letter that a triple spans.
@@ -261,20 +263,15 @@ def _sigmoid(scores: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 
 def train(labelled: DataFrame, text: str = "text", toxic: str = "toxic",
           sample_texts: int = SAMPLE_TEXTS) -> ToxicityModel:
-    """Train on at most about ``sample_texts`` labelled rows, spread evenly by a hash of the text.
+    """Train on at most ``sample_texts`` different labelled texts, chosen by a hash, copies counting once.
 
     Toxic texts are the fewer, so each label gets up to half of the sample.
     """
-    rows = labelled.where(F.col(text).isNotNull() & F.col(toxic).isin(0, 1)) \
-        .select(F.col(text).alias("text"), F.col(toxic).cast("int").alias("toxic"))
-    counts = {r.toxic: r.n for r in labelled.where(F.col(toxic).isin(0, 1)).groupBy(F.col(toxic).cast("int").alias("toxic"))
-              .agg(F.count("*").alias("n")).collect()}
-    place = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
-    limits = {label: int(1e6 * min(1.0, sample_texts / 2 / n)) for label, n in counts.items()}
-    wanted = F.lit(False)
-    for label, limit in limits.items():
-        wanted = wanted | ((F.col("toxic") == label) & (place < limit))
-    sample = sorted((r.text, r.toxic) for r in rows.where(wanted).collect())
+    label = F.col(toxic).cast("int")
+    rows = labelled.where(F.col(text).isNotNull() & label.isin(0, 1)).select(F.col(text).alias("text"), label.alias("label"))
+    counts = {r.label: r.n for r in rows.groupBy("label").agg(F.countDistinct(F.xxhash64("text")).alias("n")).collect()}
+    limits = {y: min(1.0, sample_texts / 2 / n) for y, n in counts.items()}
+    sample = sorted((r.text, r.label) for r in distinct_sample(rows, sample_texts // 2).collect())
     model = fit([t for t, _ in sample], [y for _, y in sample])
     # The sample may hold a larger share of one label: move the odds back to the table's.
     odds = limits[0] / limits[1] if len(limits) == 2 else 1.0
