@@ -23,9 +23,14 @@ LEAST_LANGUAGE_SCORE = 0.35
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without letters and those unlike any language that the corpus is labelled with."""
+    """Drop documents without letters and those unlike any language that the corpus is labelled with.
+
+    A corpus without any label says nothing about which languages are wanted, so all of it stays.
+    """
     prepare_workers(spark)
     profiles = language.learn_profiles(docs)
+    if not profiles.languages:
+        return docs
     found = language.identify_language(F.col("text"), profiles)
     kept = docs.select(F.struct("*").alias("doc"), found.alias("found"))
     return kept.where((F.col("found.lang_pred") != language.UNKNOWN)
@@ -52,8 +57,8 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, folder: str) ->
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Add the token ids of each text; the text is what they decode to."""
     prepare_workers(spark)
-    coded = bpe.encode_and_decode(docs, bpe.ByteLevelBPE(spark, queries.vocabulary(spark)))
-    return coded.withColumn("text", F.decode("decoded", "UTF-8")).drop("decoded")
+    coded = bpe.encode_and_decode(docs, bpe.ByteLevelBPE(spark, queries.vocabulary(spark)), decoded_as="text")
+    return coded.withColumn("text", F.decode("text", "UTF-8"))
 
 
 STAGES = [
