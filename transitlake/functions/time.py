@@ -82,3 +82,14 @@ def as_datetime(value) -> _dt.datetime:
     if isinstance(value, _dt.date):
         return _dt.datetime(value.year, value.month, value.day)
     return _dt.datetime.fromisoformat(str(value))
+
+
+def local_seconds(c, tz: str) -> Column:
+    """Epoch seconds moved by the zone's offset at that instant.
+
+    Dates and hours taken from the result are local time, daylight saving
+    included.  Instants beyond the range of timestamps are not moved.
+    """
+    seconds = col_(c).cast("long")
+    moved = F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(seconds), tz))
+    return F.when(F.abs(seconds) < 100_000_000_000, moved).otherwise(seconds)

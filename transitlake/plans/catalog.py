@@ -334,6 +334,20 @@ def measured_load_actions(spark, folder):
     return jobs.measured_load_job(spark, folder, new_run_folder(spark, "measured-loads"))
 
 
+def local_operations_report(spark, folder):
+    return jobs.local_operations_report(spark, folder, new_run_folder(spark, "local-operations"))
+
+
+# --- riders ------------------------------------------------------------------
+
+def earliest_arrivals(spark, folder):
+    return jobs.earliest_arrivals_job(spark, folder, new_run_folder(spark, "earliest-arrivals"))
+
+
+def nearest_interchange(spark, folder):
+    return jobs.nearest_interchange_job(spark, folder, new_run_folder(spark, "nearest-interchange"))
+
+
 # --- snapshots ---------------------------------------------------------------
 
 def _files(spark, folder):
@@ -499,6 +513,10 @@ def gtfs_archive_extract(spark, folder):
     return jobs.extract_archives_job(spark, folder, new_run_folder(spark, "archive-extract"), AS_OF)
 
 
+def feed_folder_schedule(spark, folder):
+    return jobs.folder_schedule_job(spark, folder, new_run_folder(spark, "feed-folders"))
+
+
 # --- jobs that write their outputs -------------------------------------------
 
 def archive_snapshots(spark, folder):

@@ -15,17 +15,20 @@ from pyspark.sql import functions as F
 
 from transitlake.functions.time import minus_hours, ntz, parse_iso, ts_to_epoch
 from transitlake.operators import forecast as fc
-from transitlake.operators import marts
+from transitlake.operators import journeys, marts
 from transitlake.operators import schedule as sch
 from transitlake.operators import service_reports as reports
 from transitlake.operators import snapshots as snap
 from transitlake.operators import timetable as tt
 from transitlake.operators import timetable_reports as trp
 from transitlake.operators.live import stage_live_departures
+from transitlake.operators.interchanges import nearest_interchanges
 from transitlake.operators.merge import insert_if_absent, merge_upsert
-from transitlake.plans.inputs import landed_timetable
+from transitlake.operators.operations_report import in_local_time, operations_report
+from transitlake.operators.scope import in_scope
+from transitlake.plans.inputs import landed_timetable, staged_timetable
 from transitlake.sources import archives as arc
-from transitlake.sources import gtfs
+from transitlake.sources import feed_folders, gtfs
 from transitlake.sources import snapshots as snap_src
 from transitlake.sources.tables import read_table
 from transitlake.sources.versioned import read_current, write_version
@@ -66,6 +69,13 @@ def extract_archives_job(spark: SparkSession, folder: str, out: str,
                                 as_of)
 
 
+def folder_schedule_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Extract every feed archive into a folder of CSV files and read the schedule back from the folders."""
+    feed_folders.extract_folders(read_table(spark, folder, "feed_archives"), _p(out, "feeds"),
+                                 ["stop_times.txt", "trips.txt", "routes.txt", "stops.txt"])
+    return feed_folders.folder_schedule(spark, _p(out, "feeds"))
+
+
 def snapshots_to_entities_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Backfill departure, stop and route entity tables from snapshots; the latest file wins, whenever it is loaded."""
     files = read_table(spark, folder, "snapshot_files")
@@ -135,6 +145,29 @@ def timetable_refresh(spark: SparkSession, folder: str, out: str, as_of: _dt.dat
     return perf
 
 
+def earliest_arrivals_job(spark: SparkSession, folder: str, out: str, date: _dt.date = _dt.date(2026, 3, 11),
+                          start: str = "08:00:00", origin: tuple[str, str] | None = None) -> DataFrame:
+    """How soon a rider who is at ``origin`` (agency, stop) at ``start`` can be at every other stop.
+
+    Without an origin, the stop with most stop times is taken.
+    """
+    t = staged_timetable(spark, folder)
+    origin = origin or journeys.busiest_stop(t.stop_times)
+    if origin is None:
+        return spark.createDataFrame([], "agency string, stop_id string, arrival_seconds long, boardings int")
+    dates = sch.service_dates(read_table(spark, folder, "gtfs_calendar"), read_table(spark, folder, "gtfs_calendar_dates"))
+    hours, minutes, seconds = map(int, start.split(":"))
+    return journeys.earliest_arrivals(journeys.calls_on(t.stop_times, t.trips, dates, origin[0], date), *origin,
+                                      hours * 3600 + minutes * 60 + seconds, out)
+
+
+def nearest_interchange_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """The nearest served stop of another agency for every served stop."""
+    t = staged_timetable(spark, folder)
+    served = tt.served_stops(t.stops, t.stop_times, t.trips).select("agency", "stop_id")
+    return nearest_interchanges(t.stops.join(served, ["agency", "stop_id"], "left_semi"), out)
+
+
 def export_route_report(health: DataFrame, path: str) -> DataFrame:
     """Write the route health report as one CSV file with a header.
 
@@ -290,6 +323,20 @@ def refresh_marts_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
                       "on_time_pct", "avg_delay_seconds", "headway_count", "reliability_score")
 
 
+def local_operations_report(spark: SparkSession, folder: str, out: str, tz: str = "America/Los_Angeles", **scope) -> DataFrame:
+    """Write the four marts in local time and report on every route and local day.
+
+    ``scope`` holds the limits of :func:`in_scope`: agency, route_id, since and until.
+    """
+    staged = write_version(in_local_time(stage_live_departures(read_table(spark, folder, "live_departures")), tz),
+                           _p(out, "staged_live"))
+    reliability = write_version(marts.reliability_metrics(staged), _p(out, "reliability_metrics"))
+    demand = write_version(marts.demand_metrics(staged), _p(out, "demand_metrics"))
+    crowding = write_version(marts.crowding_metrics(staged), _p(out, "crowding_metrics"))
+    revenue = write_version(marts.revenue_metrics(reliability), _p(out, "revenue_metrics"))
+    return in_scope(operations_report(revenue, crowding, demand), **scope)
+
+
 def measured_load_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Write the crowding mart with measured loads and recommend actions per route from it."""
     staged = write_version(stage_live_departures(read_table(spark, folder, "live_departures")), _p(out, "staged_live"))
@@ -307,7 +354,6 @@ def measured_load_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
 def demand_forecast_refresh(spark: SparkSession, folder: str, out: str,
                             as_of: _dt.datetime) -> DataFrame:
     """Daily scheduled departures per route -> fit -> publish (upsert, expire)."""
-    from transitlake.plans.inputs import staged_timetable
     t = staged_timetable(spark, folder, as_of)
     dates = sch.service_dates(read_table(spark, folder, "gtfs_calendar"),
                               read_table(spark, folder, "gtfs_calendar_dates"))
@@ -339,7 +385,6 @@ def delay_forecast_refresh(spark: SparkSession, folder: str, out: str,
 def publish_forecasts_job(spark: SparkSession, folder: str, out: str,
                           as_of: _dt.datetime) -> DataFrame:
     """Publish this run's demand and delay forecasts into one published table."""
-    from transitlake.plans.inputs import staged_timetable
     t = staged_timetable(spark, folder, as_of)
     dates = sch.service_dates(read_table(spark, folder, "gtfs_calendar"),
                               read_table(spark, folder, "gtfs_calendar_dates"))
@@ -355,7 +400,6 @@ def publish_forecasts_job(spark: SparkSession, folder: str, out: str,
 
 
 def route_report_job(spark: SparkSession, folder: str, out: str, as_of: _dt.datetime) -> DataFrame:
-    from transitlake.plans.inputs import staged_timetable
     t = staged_timetable(spark, folder, as_of)
     health = trp.route_health(t.routes, t.scheduled(),
                               stage_live_departures(read_table(spark, folder, "live_departures")))
