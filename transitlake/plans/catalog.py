@@ -334,6 +334,10 @@ def measured_load_actions(spark, folder):
     return jobs.measured_load_job(spark, folder, new_run_folder(spark, "measured-loads"))
 
 
+def delay_incidents(spark, folder):
+    return jobs.delay_incidents_job(spark, folder, new_run_folder(spark, "delay-incidents"))
+
+
 def local_operations_report(spark, folder):
     return jobs.local_operations_report(spark, folder, new_run_folder(spark, "local-operations"))
 
@@ -486,6 +490,14 @@ def hourly_delay_forecast(spark, folder):
     return fc.hourly_delay_forecast(staged_live(spark, folder), AS_OF)
 
 
+def departure_delay_model(spark, folder):
+    return jobs.departure_delay_job(spark, folder, new_run_folder(spark, "delay-model"))
+
+
+def forecast_backtest(spark, folder):
+    return jobs.forecast_backtest_job(spark, folder, new_run_folder(spark, "forecast-backtest"))
+
+
 def publish_forecast(spark, folder):
     return jobs.publish_forecasts_job(spark, folder, new_run_folder(spark, "publish-forecast"),
                                       AS_OF)

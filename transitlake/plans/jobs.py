@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from transitlake.functions.time import minus_hours, ntz, parse_iso, ts_to_epoch
+from transitlake.operators import backtest, delay_model
 from transitlake.operators import forecast as fc
 from transitlake.operators import journeys, marts
 from transitlake.operators import schedule as sch
@@ -21,7 +22,7 @@ from transitlake.operators import service_reports as reports
 from transitlake.operators import snapshots as snap
 from transitlake.operators import timetable as tt
 from transitlake.operators import timetable_reports as trp
-from transitlake.operators.live import stage_live_departures
+from transitlake.operators.live import LIVE_VERSION_ORDER, rename_landed, stage_live_departures
 from transitlake.operators.interchanges import nearest_interchanges
 from transitlake.operators.merge import insert_if_absent, merge_upsert
 from transitlake.operators.operations_report import in_local_time, operations_report
@@ -30,9 +31,10 @@ from transitlake.plans.inputs import landed_timetable, staged_timetable
 from transitlake.sources import archives as arc
 from transitlake.sources import feed_folders, gtfs
 from transitlake.sources import snapshots as snap_src
+from transitlake.sources.partitioned import PartitionedTable, hash_partition
 from transitlake.sources.tables import read_table
 from transitlake.sources.versioned import read_current, write_version
-from transitlake.streaming import changes, codec, landing, refresh
+from transitlake.streaming import changes, codec, incidents, landing, refresh
 
 
 def _p(root: str, name: str) -> str:
@@ -42,12 +44,14 @@ def _p(root: str, name: str) -> str:
 # --- snapshot files and feed archives ----------------------------------------
 
 def land_snapshots_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """Land parsing snapshot files and set malformed ones aside with their path."""
+    """Land parsing snapshot files and set malformed ones aside with their path; files of earlier runs are skipped."""
+    table = PartitionedTable(spark, _p(out, "landed_snapshots"), hash_partition("source_file"))
+    aside = PartitionedTable(spark, _p(out, "quarantine"), hash_partition("source_file"))
     files = read_table(spark, folder, "snapshot_files")
-    snap_src.quarantined_snapshots(files).write.mode("append").parquet(_p(out, "quarantine"))
-    landed = snap_src.land_snapshots(files)
-    landed.write.mode("append").parquet(_p(out, "landed_snapshots"))
-    return spark.read.parquet(_p(out, "landed_snapshots"))
+    for target, rows in ((aside, snap_src.quarantined_snapshots(files)), (table, snap_src.land_snapshots(files))):
+        known = target.read()
+        target.append(rows if known is None else rows.join(known.select("source_file"), "source_file", "left_anti").select(*rows.columns))
+    return _or_empty(table.read(), snap_src.land_snapshots(files))
 
 
 def archive_snapshots_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
@@ -182,12 +186,17 @@ def export_route_report(health: DataFrame, path: str) -> DataFrame:
 
 # --- live departures ---------------------------------------------------------
 
+def _or_empty(rows: DataFrame | None, like: DataFrame) -> DataFrame:
+    return like.limit(0) if rows is None else rows
+
+
 def analytics_refresh(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Stage live departures, write the four marts and the ranked recommendations."""
-    staged_root = _p(out, "staged_live")
-    current = read_current(spark, staged_root)
-    staged = write_version(
-        stage_live_departures(read_table(spark, folder, "live_departures"), current), staged_root)
+    table = PartitionedTable(spark, _p(out, "staged_live"), hash_partition("id"))
+    landed = rename_landed(read_table(spark, folder, "live_departures"))
+    # No load time stands for what is already staged: late and repeated messages are merged by their versions.
+    table.merge(landed, ["id"], LIVE_VERSION_ORDER)
+    staged = _or_empty(table.read(), landed)
     rel = write_version(marts.reliability_metrics(staged), _p(out, "reliability_metrics"))
     dem = write_version(marts.demand_metrics(staged), _p(out, "demand_metrics"))
     crowd = write_version(marts.crowding_metrics(staged), _p(out, "crowding_metrics"))
@@ -216,13 +225,12 @@ def promote_recent(polled: DataFrame, target: DataFrame | None, as_of: _dt.datet
 
 
 def promote_recent_job(spark: SparkSession, folder: str, out: str, as_of: _dt.datetime) -> DataFrame:
-    path = _p(out, "departures")
-    target = read_current(spark, path)
-    new = promote_recent(read_table(spark, folder, "polled_departures"), target, as_of)
-    written = write_version(new if target is None else target.unionByName(new), path)
-    if target is None:
-        return written
-    return written.join(target.select("departure_id"), "departure_id", "left_anti")
+    """Append the promoted rows to the departures of their load days; returns what was added."""
+    table = PartitionedTable(spark, _p(out, "departures"), F.to_date("load_timestamp"))
+    polled = read_table(spark, folder, "polled_departures")
+    rows = promote_recent(polled, None, as_of)
+    new = promote_recent(polled, table.read(table.partitions_of(rows)), as_of)
+    return _or_empty(table.append(new), new)
 
 
 POLLED_KEY = ["global_stop_id", "route_id", "trip_search_key", "fetched_at"]
@@ -232,14 +240,14 @@ POLLED_COLUMNS = ["id", "global_stop_id", "route_id", "trip_search_key", "fetche
 
 def polled_insert_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Append poller rows so the first write of each key wins."""
-    path = _p(out, "polled")
-    target = read_current(spark, path)
+    table = PartitionedTable(spark, _p(out, "polled"), F.to_date("fetched_at"))
     rows = read_table(spark, folder, "polled_departures").select(*POLLED_COLUMNS)
+    # The fetch time is part of the key, so only rows of the same days can stand in the way.
+    target = table.read(table.partitions_of(rows))
+    if target is not None:
+        rows = rows.join(target.select("id"), "id", "left_anti").select(*POLLED_COLUMNS)
     kept = insert_if_absent(target, rows, POLLED_KEY, ["id"])
-    written = write_version(kept if target is None else target.unionByName(kept), path)
-    if target is None:
-        return written
-    return written.join(target.select("id"), "id", "left_anti")
+    return _or_empty(table.append(kept), kept)
 
 
 # --- streaming ---------------------------------------------------------------
@@ -323,6 +331,16 @@ def refresh_marts_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
                       "on_time_pct", "avg_delay_seconds", "headway_count", "reliability_score")
 
 
+def delay_incidents_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Follow the landed messages as a stream and return the incident log it leaves."""
+    live = read_table(spark, folder, "live_departures")
+    publish_landing(live, _p(out, "landing"))
+    stream = spark.readStream.schema(live.schema).option("maxFilesPerTrigger", 2).parquet(_p(out, "landing"))
+    incidents.follow_incidents(stream, _p(out, "incident_log"), _p(out, "checkpoints/incidents")).awaitTermination()
+    found = incidents.read_incidents(spark, _p(out, "incident_log"))
+    return incidents.joined_incidents(incidents.hourly_runs(rename_landed(live.limit(0)))) if found is None else found
+
+
 def local_operations_report(spark: SparkSession, folder: str, out: str, tz: str = "America/Los_Angeles", **scope) -> DataFrame:
     """Write the four marts in local time and report on every route and local day.
 
@@ -351,6 +369,32 @@ def measured_load_job(spark: SparkSession, folder: str, out: str) -> DataFrame:
 
 # --- forecasts ---------------------------------------------------------------
 
+def departure_delay_job(spark: SparkSession, folder: str, out: str, cutoff: _dt.datetime = _dt.datetime(2026, 3, 23)) -> DataFrame:
+    """Train and save a delay model on departures before the cutoff, predict those after it and report the errors."""
+    rows = write_version(delay_model.usable_departures(stage_live_departures(read_table(spark, folder, "live_departures"))), _p(out, "departures"))
+    model = _p(out, "model")
+    later = rows.where(F.col("scheduled_departure_time") >= ts_to_epoch(ntz(cutoff)))
+    columns = ["id", "route_id", "scheduled_departure_time", "delay_seconds", "predicted_delay_seconds"]
+    if not delay_model.train_delay_model(delay_model.past_departures(rows, cutoff), model):
+        return later.limit(0).withColumn("predicted_delay_seconds", F.lit(0.0)).select(*columns)
+    predicted = write_version(delay_model.predict_delays(later, model).select(*columns), _p(out, "predictions"))
+    write_version(delay_model.prediction_errors(predicted, model), _p(out, "errors"))
+    return predicted
+
+
+def forecast_backtest_job(spark: SparkSession, folder: str, out: str, first: _dt.date = _dt.date(2026, 3, 16),
+                          last: _dt.date = _dt.date(2026, 3, 29)) -> DataFrame:
+    """Measure the demand and delay forecasts made on every date from first to last against what happened."""
+    end = _dt.datetime.combine(last + _dt.timedelta(days=1), _dt.time())
+    t = staged_timetable(spark, folder)
+    dates = sch.service_dates(read_table(spark, folder, "gtfs_calendar"), read_table(spark, folder, "gtfs_calendar_dates"))
+    # The earliest forecast looks further back than the latest, so the series covers both.
+    months = 2 + -(-((last - first).days + 1) // 30)
+    demand = write_version(sch.daily_scheduled_departures(t.stop_times, t.trips, dates, end, months_back=months), _p(out, "demand"))
+    delays = write_version(backtest.daily_delays(stage_live_departures(read_table(spark, folder, "live_departures"))), _p(out, "delays"))
+    return backtest.demand_backtest(demand, first, last).unionByName(backtest.delay_backtest(delays, first, last))
+
+
 def demand_forecast_refresh(spark: SparkSession, folder: str, out: str,
                             as_of: _dt.datetime) -> DataFrame:
     """Daily scheduled departures per route -> fit -> publish (upsert, expire)."""

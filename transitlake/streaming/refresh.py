@@ -1,7 +1,8 @@
 """Streaming refresh of staged departures and the marts.
 
 Each micro-batch of landed messages is merged into the staged table (latest
-version per id), then only the scheduled dates the batch can affect are
+version per id), which is partitioned by scheduled date and rewritten only on
+the dates that the batch touches.  Then the dates that it can affect are
 recomputed and their mart partitions overwritten.  Those are the dates that
 changed events are or were scheduled for, and the dates of every departure
 whose headway they can change: one that actually left on the same or the next
@@ -17,14 +18,16 @@ split into micro-batches, late events included, equals a full rebuild.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlake.functions.time import epoch_date
 from transitlake.operators import marts
-from transitlake.operators.live import STAGED_LIVE_COLUMNS, rename_landed
-from transitlake.operators.merge import merge_upsert
-from transitlake.operators.live import LIVE_VERSION_ORDER
+from transitlake.operators.live import LIVE_VERSION_ORDER, STAGED_LIVE_COLUMNS, rename_landed
+from transitlake.sources.partitioned import DailyTable
 from transitlake.sources.versioned import read_current, write_version
 
 MART_NAMES = ("reliability", "demand", "crowding", "revenue")
@@ -42,30 +45,41 @@ def _actual(df: DataFrame, *shifts: int) -> DataFrame:
     return left.select(F.explode(F.array(*(F.date_add("day", n) for n in shifts))).alias("day")).distinct()
 
 
-def _on(df: DataFrame, column: str, days: DataFrame) -> DataFrame:
-    """Rows whose ``column`` (epoch seconds) falls on one of the days; NULL matches NULL."""
-    return df.join(days, epoch_date(df[column]).eqNullSafe(days[days.columns[0]]), "left_semi")
+def _left_on(df: DataFrame, days: DataFrame) -> DataFrame:
+    """Rows that actually left on one of the days.
+
+    The days are few, so they also go into the scan as ranges, which skip most files of other dates.
+    """
+    epochs = [int(r[0]) for r in days.select(F.unix_date("day") * 86400).collect()]
+    ranges = [F.col("actual_departure_time").between(e, e + 86399) for e in epochs]
+    return df.where(reduce(or_, ranges, F.lit(False)))
+
+
+def staged_table(spark: SparkSession, root: str) -> DailyTable:
+    """The staged departures, one row per id, by scheduled date."""
+    return DailyTable(spark, f"{root.rstrip('/')}/staged_live", "id", LIVE_VERSION_ORDER, epoch_date("scheduled_departure_time"))
 
 
 def refresh_batch(spark: SparkSession, batch: DataFrame, root: str, batch_id: int = 0) -> None:
     """Merge one batch of landed messages and rewrite the affected mart dates."""
     root = root.rstrip("/")
-    old = read_current(spark, f"{root}/staged_live")
+    table = staged_table(spark, root)
     rows = rename_landed(batch).select(*STAGED_LIVE_COLUMNS)
-    merged = merge_upsert(old, rows, ["id"], list(LIVE_VERSION_ORDER))
-
-    touched = rows.select("id").distinct()
-    changed = merged.join(touched, "id", "left_semi")
-    if old is not None:
-        changed = changed.unionByName(old.join(touched, "id", "left_semi"))
-    affected = _scheduled(changed).union(_scheduled(_on(merged, "actual_departure_time", _actual(changed, 0, 1))))
+    if rows.isEmpty():
+        return
+    touched = table.touched_days(rows)
+    old, stored = table.read(touched), table.read()
+    changed = rows if old is None else rows.unionByName(old.join(rows.select("id").distinct(), "id", "left_semi"))
+    every = rows if stored is None else rows.unionByName(stored)
+    affected = _scheduled(changed).union(_scheduled(_left_on(every, _actual(changed, 0, 1))))
     saved = read_current(spark, f"{root}/affected/{batch_id}")
     affected = write_version((affected if saved is None else affected.union(saved)).distinct(),
                              f"{root}/affected/{batch_id}")
-    new = write_version(merged, f"{root}/staged_live")
+    table.merge(rows, touched)
 
-    scope = _on(new, "scheduled_departure_time", affected)
-    context = scope.union(_on(new, "actual_departure_time", _actual(scope, -1, 0))).distinct()
+    scope = table.read(table.rows.partitions_of(affected.select((F.unix_date("date") * 86400).alias("scheduled_departure_time"))))
+    scope = table.read().limit(0) if scope is None else scope
+    context = scope.union(_left_on(table.read(), _actual(scope, -1, 0))).distinct()
     rel = marts.reliability_metrics(context)
     rel = rel.join(affected.withColumnRenamed("date", "_on"), F.col("date").eqNullSafe(F.col("_on")), "left_semi")
     outputs = {
