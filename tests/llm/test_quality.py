@@ -23,7 +23,7 @@ def test_finds_texts_with_one_bad_passage(workers):
     rows = [(i, made_up(i, i % 3 == 0), int(i % 3 != 0), "x") for i in range(240)]
     rows += [(1000, None, 1, "x"), (1001, "", 1, "x"), (1002, "good", None, "x"), (1003, "good", 7, "x")]
     frame = workers.createDataFrame(rows, "doc_id long, text string, quality int, label string")
-    model = quality.train(frame)
+    model = quality.train(frame, frame.drop("text"))
     unseen = [(i, made_up(i, i % 2 == 0, passages=3 + i % 9), int(i % 2)) for i in range(5000, 5100)] + [(1, None, 1), (2, "", 1)]
     scored = workers.createDataFrame(unseen, "doc_id long, text string, good int") \
         .withColumn("score", quality.quality(F.col("text"), model)).collect()
@@ -33,14 +33,16 @@ def test_finds_texts_with_one_bad_passage(workers):
 
 def test_copies_do_not_crowd_out_other_texts(workers):
     rows = [(made_up(1, True), 0)] * 2000 + [(made_up(i, True), 0) for i in range(2, 40)] + [(made_up(i, False), 1) for i in range(100, 160)]
-    model = quality.train(workers.createDataFrame(rows, "text string, quality int"), sample_texts=50)
+    frame = workers.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, quality int")
+    model = quality.train(frame, frame.drop("text"), sample_texts=50)
     assert model.score(made_up(900, False)) > model.score(made_up(901, True))
 
 
 def test_one_label_or_none(workers):
-    schema = "text string, quality int"
-    assert quality.train(workers.createDataFrame([], schema)).score("any") == 0.5
-    assert round(quality.train(workers.createDataFrame([("a", 1)] * 8, schema)).score("any"), 6) == 0.9
+    schema = "doc_id long, text string, quality int"
+    none, one = workers.createDataFrame([], schema), workers.createDataFrame([(i, f"text {i}", 1) for i in range(8)], schema)
+    assert quality.train(none, none).score("any") == 0.5
+    assert round(quality.train(one, one).score("any"), 6) == 0.9
 
 
 def test_gradients_equal_differences():

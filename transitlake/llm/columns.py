@@ -10,12 +10,13 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, _parse_datatype_string
 
-from transitlake.session import ship_package
+from transitlake.llm.components import written
+from transitlake.session import new_run_folder, ship_package
 
 #: Texts that a Python worker gets at once; they may be long.
 TEXTS_PER_BATCH = 2000
@@ -42,15 +43,22 @@ def text_function(function: Callable, returns: str | DataType) -> Callable[[Colu
 
 
 
-def distinct_sample(rows: DataFrame, size: int) -> DataFrame:
-    """Up to ``size`` different texts for each label of ``(text, label)``, one row each.
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int, doc_id: str = "doc_id",
+                    text: str = "text") -> tuple[DataFrame, dict[int, int]]:
+    """About ``size`` different texts of each label (0 or 1) as ``(text, label)``, and how many each label has.
 
-    Texts are chosen by a hash, so the choice is spread over the table and the
-    same in every run; copies of a text neither crowd out others nor vanish together.
+    Texts are chosen by their hash, so the choice is spread over the table and
+    the same in every run, and copies of a text count once.  Only hashes are
+    shuffled; the ids of the sample, few by its bound, then pick the texts.
     """
-    hashed = rows.withColumn("place", F.xxhash64("text"))
-    by_place = Window.partitionBy("label").orderBy("place")
-    limits = (hashed.select("label", "place").distinct().withColumn("n", F.row_number().over(by_place))
-              .where(F.col("n") <= size).groupBy("label").agg(F.max("place").alias("limit")))
-    chosen = hashed.join(limits, "label").where(F.col("place") <= F.col("limit"))
-    return chosen.dropDuplicates(["label", "place"]).select("text", "label")
+    places = docs.select(F.col(doc_id).alias("id"), F.xxhash64(F.coalesce(F.col(text), F.lit(""))).alias("place"))
+    wanted = labels.where(F.col(label).isin(0, 1)).select(F.col(doc_id).alias("id"), F.col(label).cast("int").alias("label"))
+    different = written(places.join(wanted, "id").groupBy("label", "place").agg(F.min("id").alias("id")),
+                        f"{new_run_folder(docs.sparkSession, 'labelled_sample')}/texts")
+    counts = {r.label: r["count"] for r in different.groupBy("label").count().collect()}
+    taken = F.lit(False)
+    for value, n in counts.items():
+        taken = taken | ((F.col("label") == value) & (F.pmod("place", F.lit(1 << 40)) < int((1 << 40) * min(1.0, size / n))))
+    chosen = different.where(taken).select("id", "label")
+    sample = docs.select(F.col(doc_id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")).join(F.broadcast(chosen), "id")
+    return sample.select("text", "label"), counts

@@ -15,7 +15,8 @@ encoded on the executors; only the sample's encodings reach the driver.
 Scoring uses all passages of all texts.
 
 Defined results: NULL and empty texts have one empty passage.  Without examples
-of both labels every text gets the share of good ones, with one more of each label added.
+of both labels every text gets the share of good ones among different texts, with
+one more of each label added.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitlake.llm.columns import distinct_sample
+from transitlake.llm.columns import labelled_sample
 
 #: Different texts of each label, and passages of one text, that the model is fitted on.
 SAMPLE_TEXTS = 3000
@@ -150,10 +151,12 @@ def fit(bags: list[np.ndarray], good: np.ndarray) -> QualityModel:
     return QualityModel(centre, spread, w, 0.0)
 
 
-def train(labelled: DataFrame, text: str = "text", quality: str = "quality", sample_texts: int = SAMPLE_TEXTS) -> QualityModel:
-    """Train on up to ``sample_texts`` different texts of each label (1 is good, 0 is not; others are ignored)."""
-    label = F.col(quality).cast("int")
-    rows = labelled.where(label.isin(0, 1)).select(F.coalesce(F.col(text), F.lit("")).alias("text"), label.alias("label"))
+def train(docs: DataFrame, labels: DataFrame, quality: str = "quality", sample_texts: int = SAMPLE_TEXTS) -> QualityModel:
+    """Train on about ``sample_texts`` different texts of each label at most (1 is good, 0 is not; others are ignored).
+
+    ``docs`` has doc_id and text, ``labels`` doc_id and the label.
+    """
+    sample, counts = labelled_sample(docs, labels, quality, sample_texts)
 
     def encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in columns:
@@ -165,14 +168,13 @@ def train(labelled: DataFrame, text: str = "text", quality: str = "quality", sam
                 encoded.append(rows.tobytes())
             yield pa.array(encoded, pa.binary())
 
-    counts = {r.label: r.n for r in rows.groupBy("label").agg(F.count("*").alias("n")).collect()}
     share = (counts.get(1, 0) + 1) / (sum(counts.values()) + 2)
     if len(counts) < 2:
         silent = {"encode": np.zeros((WIDTH, 1)), "encode_0": np.zeros(1), "tanh": np.zeros((1, 1)), "gate": np.zeros((1, 1)),
                   "attend": np.zeros(1), "classify": np.zeros(1), "classify_0": np.zeros(1)}
         return QualityModel(np.zeros(WIDTH), np.ones(WIDTH), silent, float(np.log(share / (1 - share))))
-    sample = distinct_sample(rows, sample_texts).select("label", F.arrow_udf(encode, "binary")("text").alias("passages"))
-    bags = sorted((r.label, bytes(r.passages)) for r in sample.collect())
+    encoded = sample.select("label", F.arrow_udf(encode, "binary")("text").alias("passages"))
+    bags = sorted((r.label, bytes(r.passages)) for r in encoded.collect())
     model = fit([np.frombuffer(b, np.float32).reshape(-1, WIDTH) for _, b in bags], np.array([y for y, _ in bags]))
     # Both labels counted alike in training: move the odds to those of the table.
     return model._replace(offset=float(np.log(share / (1 - share))))

@@ -109,7 +109,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     prepare_workers(spark)
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     labels = read_table(spark, folder, "labels").where(~held_out(F.col("doc_id"), 3, 1)).select("doc_id", "toxic")
-    model = toxicity.train(docs.join(labels, "doc_id"))
+    model = toxicity.train(docs, labels)
     scored = docs.select("doc_id", held_out(F.col("doc_id"), 3, 1).alias("held_out"),
                          toxicity.toxicity(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
@@ -141,7 +141,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     prepare_workers(spark)
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     labels = read_table(spark, folder, "labels").where(~held_out(F.col("doc_id"), 5, 0)).select("doc_id", "quality")
-    model = quality.train(docs.join(labels, "doc_id"))
+    model = quality.train(docs, labels)
     scored = docs.select("doc_id", held_out(F.col("doc_id"), 5, 0).alias("held_out"),
                          quality.quality(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))

@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitlake.llm.columns import distinct_sample
+from transitlake.llm.columns import labelled_sample
 
 #: Distances of the second and third letter of a triple from the first.
 GAPS = tuple((a, b) for b in range(2, 6) for a in range(1, b))
@@ -261,17 +261,15 @@ def _sigmoid(scores: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return slope, float(line[1]) - slope * middle
 
 
-def train(labelled: DataFrame, text: str = "text", toxic: str = "toxic",
-          sample_texts: int = SAMPLE_TEXTS) -> ToxicityModel:
-    """Train on at most ``sample_texts`` different labelled texts, chosen by a hash, copies counting once.
+def train(docs: DataFrame, labels: DataFrame, toxic: str = "toxic", sample_texts: int = SAMPLE_TEXTS) -> ToxicityModel:
+    """Train on about ``sample_texts`` different labelled texts at most, copies counting once.
 
-    Toxic texts are the fewer, so each label gets up to half of the sample.
+    ``docs`` has doc_id and text, ``labels`` doc_id and the label.  Toxic texts
+    are the fewer, so each label gets up to half of the sample.
     """
-    label = F.col(toxic).cast("int")
-    rows = labelled.where(F.col(text).isNotNull() & label.isin(0, 1)).select(F.col(text).alias("text"), label.alias("label"))
-    counts = {r.label: r.n for r in rows.groupBy("label").agg(F.countDistinct(F.xxhash64("text")).alias("n")).collect()}
+    rows, counts = labelled_sample(docs.where(F.col("text").isNotNull()), labels, toxic, sample_texts // 2)
     limits = {y: min(1.0, sample_texts / 2 / n) for y, n in counts.items()}
-    sample = sorted((r.text, r.label) for r in distinct_sample(rows, sample_texts // 2).collect())
+    sample = sorted((r.text, r.label) for r in rows.collect())
     model = fit([t for t, _ in sample], [y for _, y in sample])
     # The sample may hold a larger share of one label: move the odds back to the table's.
     odds = limits[0] / limits[1] if len(limits) == 2 else 1.0
