@@ -123,7 +123,7 @@ def covered(contents: list[bytes], owners: np.ndarray, least: int) -> list[tuple
 
 def find_repeats(docs: DataFrame, least: int = 50, shards: int | None = None) -> DataFrame:
     """Covered runs ``(id, starts, ends)`` of documents ``(id, text)``, as packed 32-bit integers; an id may have several rows."""
-    docs = docs.where(F.col("id").isNotNull() & (F.octet_length("text") >= least))
+    every, docs = docs, docs.where(F.col("id").isNotNull() & (F.octet_length("text") >= least))
     if shards is None:
         size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         shards = max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(size / SHARD_BYTES))
@@ -159,6 +159,8 @@ def find_repeats(docs: DataFrame, least: int = 50, shards: int | None = None) ->
         for batch in batches:
             out: dict[int, tuple[dict, list, list, list]] = {}
             for one, text, shared in zip(batch["id"].to_pylist(), batch["text"], batch["shared"].to_pylist()):
+                if not shared:
+                    continue
                 data = text.as_py().encode()
                 keys = window_keys(data, least)
                 if not len(keys):
@@ -235,7 +237,8 @@ def find_repeats(docs: DataFrame, least: int = 50, shards: int | None = None) ->
     shared = (docs.mapInArrow(deal_keys, "shard long, ids binary, keys binary")
               .groupBy("shard").applyInArrow(find_shared, "id long, shared binary")
               .groupBy("id").agg(F.collect_list("shared").alias("shared")))
-    return (docs.join(shared, "id").select("id", "text", "shared")
+    # Joined like this, all texts are shuffled by id once: the join that cuts the runs out reads the same shuffle again.
+    return (every.join(shared, "id", "left").select("id", "text", "shared")
             .mapInArrow(deal_segments, "shard long, contents array<binary>, which binary, ids binary, begins binary")
             .groupBy("shard").applyInArrow(find_covered, RUNS))
 
