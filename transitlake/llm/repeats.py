@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 #: Length of the short strings whose hashes make keys.
 GRAM = 24
 #: Text per shard of keys, and bytes transformed at once.
-SHARD_BYTES = 48 << 20
+SHARD_BYTES = 12 << 20
 PIECE_BYTES = 1 << 20
 
 RUNS = "id long, starts binary, ends binary"
