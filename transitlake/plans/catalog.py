@@ -461,11 +461,11 @@ def audit_tables(spark, folder):
 # --- forecasts ---------------------------------------------------------------
 
 def delay_training_series(spark, folder):
-    return fc.delay_training_series(staged_live(spark, folder), AS_OF)
+    return jobs.delay_training_job(spark, folder, new_run_folder(spark, "delay-training"), AS_OF)
 
 
 def demand_training_series(spark, folder):
-    return fc.demand_training_series(route_performance(spark, folder), AS_OF)
+    return jobs.demand_training_job(spark, folder, new_run_folder(spark, "demand-training"), AS_OF)
 
 
 def daily_delay_history(spark, folder):

@@ -382,6 +382,22 @@ def departure_delay_job(spark: SparkSession, folder: str, out: str, cutoff: _dt.
     return predicted
 
 
+def delay_training_job(spark: SparkSession, folder: str, out: str, as_of: _dt.datetime) -> DataFrame:
+    """The delay training series; a report beside it says which gates were passed."""
+    staged = write_version(stage_live_departures(read_table(spark, folder, "live_departures")), _p(out, "staged_live"))
+    write_version(fc.delay_training_gates(staged, as_of), _p(out, "gates"))
+    return fc.delay_training_series(staged, as_of)
+
+
+def demand_training_job(spark: SparkSession, folder: str, out: str, as_of: _dt.datetime) -> DataFrame:
+    """The demand training series; a report beside it says whether its gate was passed."""
+    t = staged_timetable(spark, folder, as_of)
+    live = stage_live_departures(read_table(spark, folder, "live_departures"))
+    performance = write_version(tt.route_performance(t.routes, t.route_departures(), live), _p(out, "route_performance"))
+    write_version(fc.demand_training_gate(fc.demand_training_rows(performance, as_of)), _p(out, "gates"))
+    return fc.demand_training_series(performance, as_of)
+
+
 def forecast_backtest_job(spark: SparkSession, folder: str, out: str, first: _dt.date = _dt.date(2026, 3, 16),
                           last: _dt.date = _dt.date(2026, 3, 29)) -> DataFrame:
     """Measure the demand and delay forecasts made on every date from first to last against what happened."""

@@ -40,12 +40,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names shared storage and is always read from
-    the session.  Only when it is unset (a local test session) is a private
-    folder created and registered.
+    the session.  Only when it is unset in a local session is a private folder
+    created and registered; on a cluster executors could not see it.
     """
     current = spark.sparkContext.getCheckpointDir()
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
+    if not current and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not current:
         current = tempfile.mkdtemp(prefix="transitlake-ckpt-")
         spark.sparkContext.setCheckpointDir(current)
@@ -68,12 +70,6 @@ def local_path(path: str) -> str:
     return path
 
 
-def ensure_local_dir(path: str) -> str:
-    local = local_path(path)
-    os.makedirs(local, exist_ok=True)
-    return local
-
-
 _SHIPPED: set[str] = set()
 
 
