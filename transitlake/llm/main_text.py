@@ -8,16 +8,18 @@ named for something else (navigation, footer, aside, advert, comments).  A
 decision tree learned from a table of labelled blocks decides which blocks
 are main text.
 
-Scripts, styles, forms, comments and the head hold no text blocks.
+Scripts, styles, forms, comments and the head hold no text blocks, but a form
+that is wrapped around the page itself is read like any other element.
 Character references are decoded, white space inside a block becomes one
 space, blocks are trimmed and joined by an empty line.  Broken and unclosed
-markup is read as browsers read it; an article that lacks its end tag ends
-with the page.  A NULL or empty page, or one without main text, gives ''.
+markup is read as browsers read it, in time linear in its length: an article
+or a tag that lacks its end ends with the page.  A NULL or empty page, or one without main text, gives ''.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
@@ -29,8 +31,12 @@ from pyspark.sql import Column
 from transitlake.llm.columns import text_function
 
 #: Elements whose content is never text.
-SILENT = frozenset("script style head template noscript svg form select button textarea iframe object "
+SILENT = frozenset("script style head title template noscript svg form select button textarea iframe object "
                    "canvas audio video math".split())
+#: Those that reach to the end of the page if nothing ends them; of the others, only the tag is dropped then.
+RAW = frozenset("script style title textarea iframe".split())
+#: What only a form around a whole page holds: parts of a page, or a long paragraph.
+PAGE_PART = re.compile(r"<(?:article|main|nav|header|footer|aside|h1)\b|<p\b[^<>]*+>[^<]{200}", re.IGNORECASE)
 #: Elements that are part of a line of text; all others begin and end blocks.
 INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s "
                    "samp small span strike strong sub sup time tt u var wbr".split())
@@ -39,22 +45,31 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 BESIDE = frozenset("nav footer aside menu dialog".split())
 BESIDE_NAME = re.compile(
     r"(?:^|[\s_-])(ads?|adverts?|advertisements?|advertising|banner|sponsor(?:ed)?|promo(?:tion)?|nav|navbar|navigation|"
-    r"menu|breadcrumbs?|sidebar|footer|masthead|header|comments?|replies|disqus|related|recommended|share|social|"
-    r"cookies?|consent|notice|newsletter|subscribe|signup|login|popup|modal|complementary|contentinfo|search)"
+    r"menu|breadcrumbs?|sidebar|footer|masthead|header|comments?|replies|disqus|"
+    r"cookies?|newsletter|subscribe|signup|login|popup|modal|complementary|contentinfo)"
     r"(?:$|[\s_-]|\d)", re.IGNORECASE)
+#: Words that say so only alone or with words for a part of a page: "social-links", but not "social-science".
+BESIDE_PHRASE = re.compile(
+    r"(?:(?:related|recommended|share|social|consent|notice|search|"
+    r"articles?|posts?|stories|links?|media|icons?|buttons?|bar|box|form|field|input|list|items?|widget|block|panel|section|"
+    r"area|wrapper|container|inner|outer|top|bottom|left|right|site|page|privacy|legal)(?:[_-]+|\d+|$))++", re.IGNORECASE)
+PHRASE_WORD = re.compile(r"related|recommended|share|social|consent|notice|search", re.IGNORECASE)
 #: Names of page layouts and of an article's own head: they don't set an article apart.
 LAYOUT_NAME = re.compile(r"[\w-]*[_-](?:sidebar|header|nav|navbar|menu|banner|footer)(?:[_-][\w-]*)?|"
                          r"(?:sidebar|header|nav|navbar|menu|banner|footer)[_-][\w-]*", re.IGNORECASE)
 HEAD_NAME = re.compile(r"(?:[\w-]*[_-])?header(?:[_-][\w-]*)?", re.IGNORECASE)
-MARKUP = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.DOTALL)
-NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+#: A comment, a tag with its name and attributes (a quote counts after "=" only), or any other markup.
+MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^>])*+)>?"
+                    r"|<(?:[!?]|/(?=[^a-zA-Z]))[^>]*+>?", re.DOTALL)
+NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 #: Characters that HTML counts as white space, and the no-break space.
 SPACE = re.compile(r"\s+")
 
 
 def is_beside(names: str, but: re.Pattern | None = None) -> bool:
     """Does any of an element's names, but those of a pattern, say that it is beside the article?"""
-    return any(BESIDE_NAME.search(name) for name in names.split() if not (but and but.fullmatch(name)))
+    return any(BESIDE_NAME.search(name) or BESIDE_PHRASE.fullmatch(name) and PHRASE_WORD.search(name)
+               for name in names.split() if not (but and but.fullmatch(name)))
 
 
 class Block(NamedTuple):
@@ -69,6 +84,9 @@ class Block(NamedTuple):
 def blocks(html: str) -> Iterator[Block]:
     """The text blocks of a page, in page order."""
     open_tags: list[tuple[str, int, int]] = []  # name, and what it adds to ``beside`` and ``layout``
+    open_names: Counter[str] = Counter()
+    unended: set[str] = set()  # silent elements that nothing ends from here on
+    form_end = 0  # of a form around the page; forms don't nest
     article, link, beside = 0, 0, 0
     layout = 0  # open elements that are beside the article by a layout's name only, unless an article is inside
     heading = False
@@ -100,17 +118,24 @@ def blocks(html: str) -> Iterator[Block]:
             yield from block()
             heading = not closing and len(name) == 2 and name[0] == "h" and name[1].isdigit()
         if name in SILENT and not closing:
-            end = re.compile(rf"</{re.escape(name)}\s*>", re.IGNORECASE).search(html, at)
-            if end is None and name in ("head", "form"):
+            if name in unended or name == "form" and at < form_end:
                 continue
-            at = end.end() if end else size
+            end = re.compile(rf"</{name}\s*+>", re.IGNORECASE).search(html, at)
+            if end is None:
+                unended.add(name)
+                at = size if name in RAW else at
+            elif name == "form" and PAGE_PART.search(html, at, end.start()):
+                form_end = end.start()
+            else:
+                at = end.end()
         elif name == "a":
             link = 0 if closing else 1
         elif name in INLINE or name in VOID:
             continue
         elif not closing:
             if open_tags and open_tags[-1][0] == "p":  # a paragraph ends where the next element begins
-                _, aside, by_layout = open_tags.pop()
+                ended, aside, by_layout = open_tags.pop()
+                open_names[ended] -= 1
                 beside, layout = beside - aside, layout - by_layout
             names = " ".join("".join(n) for n in NAMES.findall(tag[3])) if tag[3] else ""
             aside, by_layout = int(name in BESIDE or name == "header" and not article), 0
@@ -122,12 +147,14 @@ def blocks(html: str) -> Iterator[Block]:
             if name == "p" and not aside and not by_layout:
                 continue
             open_tags.append((name, aside, by_layout))
+            open_names[name] += 1
             beside, layout = beside + aside, layout + by_layout
             article += name in ("article", "main")
-        elif any(name == n for n, *_ in open_tags):
+        elif open_names[name]:
             link = 0
             while open_tags:
                 ended, aside, by_layout = open_tags.pop()
+                open_names[ended] -= 1
                 beside, layout = beside - aside, layout - by_layout
                 article -= ended in ("article", "main")
                 if ended == name:
