@@ -13,10 +13,12 @@ parts is one group of a cogrouped map.  It returns at most k rows per query,
 which Spark merges, so no task holds more than two parts.
 
 Defined results: components are scored as ``floor(scale * x)``; vectors that
-are NULL, empty or hold a NULL or non-finite component, or one of 2^28 and more
-after scaling, take no part, nor do rows without an id; vectors of different
-lengths are never compared; a query is never its own answer; equal scores go
-to the smaller id; of repeated ids one row counts.
+are NULL, empty or hold a NULL or non-finite component take no part, nor do
+rows without an id; vectors of different lengths are never compared; a query
+is never its own answer; equal scores go to the smaller id; of repeated ids
+one row counts.  Scores are exact; those that a long can't hold count as the
+nearest long.  Components above ``LARGEST``, which only doubles reach, count as
+non-finite.
 """
 
 from __future__ import annotations
@@ -33,15 +35,18 @@ PART_VECTORS = 32_768
 PART_QUERIES = 4096
 #: Numbers of segments, coarse to fine.
 RESOLUTIONS = (1, 4, 16)
-
-
-def quantized(vectors: DataFrame, vector_id: str, vector: str, scale: int) -> DataFrame:
-    """``(id, v)`` with integer components, without vectors that can't be scored."""
-    components = F.col(vector).cast("array<double>")
-    usable = F.forall(components, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x * scale) < 2.0 ** 28))
-    return (vectors.where(F.col(vector_id).isNotNull() & (F.size(vector) > 0) & usable)
-            .select(F.col(vector_id).cast("long").alias("id"),
-                    F.transform(components, lambda x: F.floor(x * scale).cast("int")).alias("v"))
+#: Squares of larger components would not fit a double.
+LARGEST = 1e140
+#: Bounds and sums of rounded products are off by less than this share of the two vectors' lengths.
+ROUNDING = 1e-11
+LONG = 2.0 ** 63
+
+
+def usable(vectors: DataFrame, vector_id: str, vector: str) -> DataFrame:
+    """``(id, v)`` without vectors that can't be scored."""
+    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) <= LARGEST))
+    return (vectors.where(F.col(vector_id).isNotNull() & (F.size(vector) > 0) & finite)
+            .select(F.col(vector_id).cast("long").alias("id"), F.col(vector).alias("v"))
             .groupBy("id").agg(F.min("v").alias("v")))
 
 
@@ -54,26 +59,40 @@ def segment_statistics(data: np.ndarray, segments: int) -> tuple[np.ndarray, np.
     return np.stack(means, 1), np.stack(deviations, 1)
 
 
+def inner_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Exact inner products of whole numbers, as longs."""
+    largest = np.abs(vectors).max(initial=0) * np.abs(query).max() * len(query)
+    if largest < 2.0 ** 52:
+        return (vectors @ query).astype(np.int64)
+    if largest < 2.0 ** 62:
+        return vectors.astype(np.int64) @ query.astype(np.int64)
+    whole = [int(x) for x in query]
+    limits = np.iinfo(np.int64)
+    return np.array([min(max(sum(int(a) * b for a, b in zip(row, whole)), limits.min), limits.max) for row in vectors], np.int64)
+
+
 def best_matches(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
                  k: int) -> list[tuple[int, int, int]]:
     """``(query, vector, score)`` of the k best vectors for each query."""
-    exact = np.abs(queries).max() * np.abs(vectors).max() * vectors.shape[1] < 2.0 ** 52
-    scored = vectors if exact else vectors.astype(np.int64)
+    lengths, query_lengths = (np.sqrt((m * m).sum(1)) for m in (vectors, queries))
     levels = [(segment_statistics(queries, s), segment_statistics(vectors, s))
               for s in RESOLUTIONS if s <= vectors.shape[1]]
     found = []
     for row, (query_id, query) in enumerate(zip(query_ids, queries)):
         alive = np.flatnonzero(ids != query_id)
         reached = -np.inf
+        rounding = ROUNDING * query_lengths[row] * lengths + 1e-3
         for (q_mean, q_deviation), (v_mean, v_deviation) in levels:
             if len(alive) <= k:
                 break
             bound = v_mean[alive] @ q_mean[row] + v_deviation[alive] @ q_deviation[row]
             likely = alive[np.argpartition(-bound, k - 1)[:k]]
-            reached = max(reached, (vectors[likely] @ query).min())
-            alive = alive[bound >= reached - 1e-9 * (np.abs(bound) + abs(reached)) - 1e-3]
-        scores = scored[alive] @ query.astype(scored.dtype)
-        for i in np.lexsort((ids[alive], -scores))[:k]:
+            known = (vectors[likely] @ query - rounding[likely]).min()
+            if known > -LONG:  # scores beyond a long are ties
+                reached = max(reached, min(known, LONG))
+            alive = alive[bound + rounding[alive] >= reached]
+        scores = inner_products(vectors[alive], query)
+        for i in np.lexsort((ids[alive], ~scores))[:k]:
             found.append((int(query_id), int(ids[alive[i]]), int(scores[i])))
     return found
 
@@ -85,8 +104,8 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5, vector_
     Returns ``query_id, rank, vec_id, score``.
     """
     spark = vectors.sparkSession
-    rows = quantized(vectors, vector_id, vector, scale)
-    queries = quantized(vectors.where(is_query), vector_id, vector, scale)
+    rows = usable(vectors, vector_id, vector)
+    queries = usable(vectors.where(is_query), vector_id, vector)
     parts = max(spark.sparkContext.defaultParallelism, math.ceil(vectors.count() / PART_VECTORS))
     query_parts = math.ceil(max(1, vectors.where(is_query).count()) / PART_QUERIES)
 
@@ -99,7 +118,7 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 5, vector_
 
     def matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         flat = table["v"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-        return table["id"].to_numpy(), flat.astype(np.float64).reshape(table.num_rows, -1)
+        return table["id"].to_numpy(), np.floor(flat.astype(np.float64) * scale).reshape(table.num_rows, -1)
 
     def search(asked: pa.Table, dealt: pa.Table) -> pa.Table:
         found = best_matches(*matrix(asked), *matrix(dealt), k) if asked.num_rows and dealt.num_rows else []
