@@ -4,7 +4,10 @@ Card numbers, telephone and social security numbers, IP addresses, dates and e-m
 replaced by values of the same format.  Each replacement is a keyed
 permutation (a Feistel network whose round function is a SHA-256 digest), so
 equal values get equal pseudonyms in every document, different values
-different ones, and nobody without the key can tell the original.
+different ones, and nobody without the key can tell the original.  What is
+permuted is the value itself: the bare digits, the day, the address in lower
+case.  The pseudonym is then written as the value was, so a number with and
+without spaces, or a day in two notations, stay linked.
 
 Only valid values count: card numbers must pass the Luhn test (and their
 pseudonyms do), IP addresses and dates must exist.  Other numbers stay.
@@ -46,8 +49,9 @@ PATTERNS = {
     "card": rf"(?<![\d-])\d(?:{SAME}[ -]?\d){{12,}}+",
 }
 ANY = "|".join(PATTERNS.values())
-DATE_FORMATS = {r"^\d{4}-": "yyyy-MM-dd", r"\.": "dd.MM.yyyy", "/": "dd/MM/yyyy"}
-MONTH_FIRST = "MM/dd/yyyy"
+DATE_FORMATS = {r"^\d{4}-": "yyyy-MM-dd", r"\.": "dd.MM.yyyy", r"/(?:1[3-9]|[23]\d)/": "MM/dd/yyyy", "/": "dd/MM/yyyy"}
+#: Country codes of telephone numbers: one digit, two, or three.
+COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{1,3})"
 #: Days from 1700-01-01 to 2099-12-31 are a whole calendar cycle: 189 * 773.
 CYCLE = (189, 773)
 
@@ -82,6 +86,17 @@ def permute_text(text: Column, key: str, kind: str) -> Column:
         lambda s: F.concat(s["a"], s["b"]))
 
 
+def permute_digits(value: Column, key: str, kind: str) -> Column:
+    """A keyed permutation of the digits alone; the signs between them stay where they are."""
+    return written_like(value, permute_text(F.regexp_replace(value, "[^0-9]", ""), key, kind))
+
+
+def written_like(value: Column, digits: Column) -> Column:
+    """As many digits as a value has, with its signs between them."""
+    signs = F.split(value, "[0-9]", -1)
+    return F.array_join(F.transform(signs, lambda sign, i: F.concat(sign, digits.substr(i + 1, F.lit(1)))), "")
+
+
 def permute_number(number: Column, sizes: tuple[int, int], key: str, kind: str) -> Column:
     """A keyed permutation of the numbers below the product of two sizes."""
     high, low = (F.lit(size).cast("long") for size in sizes)
@@ -106,9 +121,11 @@ def _is_card(value: Column) -> Column:
 
 
 def _card(value: Column, key: str) -> Column:
-    body = permute_text(value.substr(F.lit(1), F.length(value) - 1), key, "card")
-    check = F.pmod(-_luhn(F.concat(F.regexp_replace(body, "[ -]", ""), F.lit("0"))), F.lit(10))
-    return F.concat(body, check.cast("string"))
+    digits = F.regexp_replace(value, "[ -]", "")
+    body = permute_text(digits.substr(F.lit(1), F.length(digits) - 1), key, "card")
+    checked = F.transform(F.array(body), lambda b: F.concat(
+        b, F.pmod(-_luhn(F.concat(b, F.lit("0"))), F.lit(10)).cast("string")))
+    return F.get(F.transform(checked, lambda number: written_like(value, number)), F.lit(0))
 
 
 def _cards_among(numbers: Column, key: str) -> Column:
@@ -145,28 +162,35 @@ def _ip(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
+    """Another day, in the same notation.
+
+    Days up to the 12th move among themselves, as do later ones, so a
+    month/day date never turns into what reads as a day/month date.
+    """
     first, days = F.lit("1700-01-01").cast("date"), CYCLE[0] * CYCLE[1]
-    out = value
-    for sign, pattern in DATE_FORMATS.items():
-        since = F.datediff(F.try_to_timestamp(value, F.lit(pattern)).cast("date"), first)
-        moved = F.date_add(first, permute_number(since, CYCLE, key, "date").cast("int"))
-        out = F.when(value.rlike(sign) & since.between(0, days - 1), F.date_format(moved, pattern)).otherwise(out)
-    # Month/day dates move among themselves (on until the day is no month), so no day/month date gets the same pseudonym.
-    since = F.datediff(F.try_to_timestamp(value, F.lit(MONTH_FIRST)).cast("date"), first).cast("long")
-    on = lambda n: permute_number(n, CYCLE, key, "date")
     to_date = lambda n: F.date_add(first, n.cast("int"))
-    moved = F.aggregate(F.sequence(F.lit(1), F.lit(64)), on(since),
-                        lambda n, _: F.when(F.day(to_date(n)) > 12, n).otherwise(on(n)))
-    return F.when(value.rlike(r"^\d\d/(?:1[3-9]|[23]\d)/") & since.between(0, days - 1),
-                  F.date_format(to_date(moved), MONTH_FIRST)).otherwise(out)
+    late = lambda n: F.day(to_date(n)) > 12
+    on = lambda n: permute_number(n, CYCLE, key, "date")
+    in_notation = lambda make: F.coalesce(*(F.when(value.rlike(sign), make(pattern)) for sign, pattern in DATE_FORMATS.items()))
+    since = F.datediff(in_notation(lambda pattern: F.try_to_timestamp(value, F.lit(pattern)).cast("date")), first).cast("long")
+    moved = F.transform(F.array(since), lambda day: F.aggregate(
+        F.sequence(F.lit(1), F.lit(64)), on(day), lambda n, _: F.when(late(n) == late(day), n).otherwise(on(n))))
+    written = F.transform(moved, lambda n: in_notation(lambda pattern: F.date_format(to_date(n), pattern)))
+    return F.when(since.between(0, days - 1), F.get(written, F.lit(0))).otherwise(value)
+
+
+def _name(value: Column, key: str) -> Column:
+    """The part of an address before the @, whose capitals make no difference."""
+    moved = F.split(permute_text(F.lower(value), key, "email"), "")
+    return F.array_join(F.zip_with(F.split(value, ""), moved, lambda old, new: F.when(
+        old.rlike("[A-Z]"), F.upper(new)).otherwise(new)), "")
 
 
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value that ``ANY`` has found."""
-    email = F.concat(permute_text(F.substring_index(value, "@", 1), key, "email"), F.lit("@"),
-                     F.substring_index(value, "@", -1))
-    country = F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0)
-    phone = F.concat(country, permute_text(value.substr(F.length(country) + 1, F.length(value)), key, "phone"))
+    email = F.concat(_name(F.substring_index(value, "@", 1), key), F.lit("@"), F.substring_index(value, "@", -1))
+    country = F.regexp_extract(value, COUNTRY, 0)
+    phone = F.concat(country, permute_digits(value.substr(F.length(country) + 1, F.length(value)), key, "phone"))
     is_a = lambda kind: value.rlike(f"^(?:{PATTERNS[kind]})$")
     return (F.when(is_a("email"), email).when(is_a("ip"), _ip(value, key)).when(is_a("phone"), phone)
             .when(is_a("ssn"), permute_text(value, key, "ssn")).when(is_a("date"), _date(value, key))
