@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -202,6 +203,30 @@ def test_change_filter_batch_across_hours_and_null_keys(spark):
     assert got == _brute_force_changes([r.asDict() for r in df.collect()])
 
 
+def test_change_filter_stream_splits_a_large_key_by_hour(spark, scratch):
+    # Half of the messages have neither stop nor trip; they arrive in random order, some of them twice.
+    rng = random.Random(3)
+    start, rows = _dt.datetime(2026, 3, 2, 7, 0), []
+    for i in range(160):
+        ts = start + _dt.timedelta(minutes=rng.randrange(0, 400, 5))
+        row = live_row(f"m{i}", BASE_EPOCH, 0, actual=rng.choice([None, BASE_EPOCH, BASE_EPOCH + 60]), consumed=ts,
+                       trip=rng.choice(["t1", None]), timestamp=ts.isoformat())
+        rows += [row] * rng.choice([1, 1, 1, 2])
+    rng.shuffle(rows)
+    df = live_df(spark, rows).withColumn("global_stop_id", F.when(F.col("trip_search_key").isNotNull(), F.col("global_stop_id")))
+    parts = [rows[i::3] for i in range(3)]
+    src, out = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    for part in parts:
+        live_df(spark, part).withColumn("global_stop_id", F.when(F.col("trip_search_key").isNotNull(), F.col("global_stop_id"))) \
+            .coalesce(1).write.mode("append").parquet(src)
+    stream = spark.readStream.schema(df.schema).option("maxFilesPerTrigger", 1).parquet(src)
+    changes.write_change_log(stream, out, os.path.join(scratch, "ckpt"))
+    log = spark.read.parquet(out)
+    got = sorted(((r["id"], r["departure_time"]) for r in changes.changes_from_log(log).collect()), key=str)
+    assert got == _brute_force_changes([r.asDict() for r in df.collect()])
+    assert log.where("trip_search_key is null").select("hour").distinct().count() == 7
+
+
 def test_refresh_moves_events_and_sees_unscheduled_predecessors(spark, scratch):
     from transitlake.operators import marts
     from transitlake.operators.live import stage_live_departures

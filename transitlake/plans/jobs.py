@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlake.functions.time import minus_hours, ntz, parse_iso, ts_to_epoch
@@ -313,10 +313,8 @@ def live_ingest(spark: SparkSession, folder: str, out: str) -> DataFrame:
 def _changed_rows(observed: DataFrame) -> DataFrame:
     """Full messages that pass the change filter (keyed by stop and trip key),
     in document-timestamp order."""
-    w = Window.partitionBy("global_stop_id", "trip_search_key").orderBy(
-        F.col("consumed_at").asc_nulls_first(), F.col("id").asc_nulls_first())
-    return observed.withColumn("_prev", F.lag("departure_time").over(w)) \
-        .filter(~F.col("departure_time").eqNullSafe(F.col("_prev"))).drop("_prev", "consumed_at")
+    return changes.changed_predictions(observed, ["consumed_at", "id"], F.lit(None).cast("timestamp_ntz"), F.col("consumed_at")) \
+        .drop("consumed_at")
 
 
 def refresh_marts_job(spark: SparkSession, folder: str, out: str) -> DataFrame:

@@ -8,19 +8,23 @@ ordered by the instant in ``timestamp``, then ``consumed_at``, then ``id``.
 Batch form: a ``lag`` over that ordering, cut into hours per key so that a
 very large key is spread over many tasks.
 
-Streaming form: ``applyInPandasWithState`` keeps, per key, the sorted
-messages seen so far with their current verdict.  A message that arrives
-late (ordered before messages already seen) is inserted in place and every
-verdict of the key is recomputed; messages whose verdict changes are written
-to an append-only log as emit or retract records with a per-key sequence
-number.  The filter's result is the latest record of each message with
-``emit`` true (``changes_from_log``), which equals the batch result whatever
+Streaming form: ``applyInPandasWithState`` keeps, per key and hour, the
+sorted messages seen so far with their current verdict, so that a very large
+key is spread over many small states.  A message that arrives late (ordered
+before messages already seen) is inserted in place and the verdicts of its
+hour are recomputed; messages whose verdict changes are written to an
+append-only log as emit or retract records with a rising sequence number.
+Each record also carries the hour's last prediction.  The first message of an
+hour has no verdict of its own (``emit`` is NULL): whoever reads the log
+compares it with the last prediction of the key's previous hour, which late
+messages may still change.  The filter's result (``changes_from_log``) is the
+latest record of each message, so read; it equals the batch result whatever
 the micro-batch boundaries or restarts.  No watermark is used, so no late
 message is dropped by lateness.  State expiry runs on an event-time timeout
 over each micro-batch's arrival time (a watermark on the batch clock, which
-no row of the current batch is ever behind): a key expires once the stream
-clock has passed both a day after its latest scheduled departure and a day
-after its last message, and a message for an expired key starts the key
+no row of the current batch is ever behind): an hour of a key expires once the
+stream clock has passed both a day after its latest scheduled departure and a
+day after its last message, and a message for an expired hour starts the hour
 afresh.  Because the clock only advances with data, a run over everything
 available (``availableNow``) ends once the input is consumed.
 """
@@ -31,7 +35,7 @@ import json
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -70,33 +74,38 @@ def _bucket(instant_us, consumed_us):
 
 
 def prediction_changes_batch(events: DataFrame) -> DataFrame:
-    """Batch change filter: rows whose prediction differs from the previous one.
+    """Batch change filter: rows whose prediction differs from the previous one."""
+    return changed_predictions(_ordered(events), ["_instant", "consumed_at", "id", "departure_time"],
+                               F.col("_instant"), F.col("consumed_at")).select(*CHANGE_COLUMNS)
+
+
+def changed_predictions(events: DataFrame, order: list[str], instant: Column, consumed_at: Column) -> DataFrame:
+    """Events whose ``departure_time`` differs from the one before in the order of some columns, NULLs first.
 
     A key (stop, trip) can be very large, for example when both are NULL,
     so the previous-row lookup is not one window per key.  Each key is cut
-    into hours of the message instant.  Within an hour the previous row
-    comes from a window over (key, hour); the first row of an hour takes the
-    last prediction of the key's previous non-empty hour, found in a
+    into hours of ``instant`` or, without one, of ``consumed_at``; the order
+    must begin with them.  Within an hour the previous row comes from a
+    window over (key, hour); the first row of an hour takes the last
+    prediction of the key's previous non-empty hour, found in a
     per-(key, hour) summary that combines map-side and holds one row per
     hour, so no task ever holds all of one key.
     """
-    e = _ordered(events).withColumn("_bucket", _bucket(
-        _micros(F.col("_instant")), _micros(F.col("consumed_at"))))
-    order = [F.col("_instant").asc_nulls_first(), F.col("consumed_at").asc_nulls_first(),
-             F.col("id").asc_nulls_first(), F.col("departure_time").asc_nulls_first()]
-    rank = F.struct(*[x for c in ("_instant", "consumed_at", "id", "departure_time")
-                      for x in (F.col(c).isNotNull(), F.col(c))])
-    last = e.groupBy(*_KEY, "_bucket").agg(F.max_by("departure_time", rank).alias("_last"))
-    carry = last.select(
+    e = events.withColumn("_bucket", _bucket(_micros(instant), _micros(consumed_at)))
+    rank = F.struct(*[x for c in order for x in (F.col(c).isNotNull(), F.col(c))])
+    j = _with_carry(e, e.groupBy(*_KEY, "_bucket").agg(F.max_by("departure_time", rank).alias("_last")))
+    w = Window.partitionBy(*_KEY, "_bucket").orderBy(*(F.col(c).asc_nulls_first() for c in order))
+    prev = F.when(F.lag(F.lit(1)).over(w).isNull(), F.col("_carry")).otherwise(F.lag("departure_time").over(w))
+    return j.withColumn("_prev", prev).filter(~F.col("departure_time").eqNullSafe(F.col("_prev"))).select(*events.columns)
+
+
+def _with_carry(rows: DataFrame, hours: DataFrame) -> DataFrame:
+    """Add ``_carry``, the ``_last`` prediction of the key's previous non-empty hour; ``hours`` has a row per key and hour."""
+    carry = hours.select(
         *[F.col(k).alias(f"_c_{k}") for k in _KEY], F.col("_bucket").alias("_c_bucket"),
         F.lag("_last").over(Window.partitionBy(*_KEY).orderBy("_bucket")).alias("_carry"))
-    cond = [e[k].eqNullSafe(carry[f"_c_{k}"]) for k in _KEY] + [e["_bucket"] == carry["_c_bucket"]]
-    j = e.join(carry, cond, "left")
-    w = Window.partitionBy(*_KEY, "_bucket").orderBy(*order)
-    first = F.lag(F.lit(1)).over(w).isNull()
-    prev = F.when(first, F.col("_carry")).otherwise(F.lag("departure_time").over(w))
-    return j.withColumn("_prev", prev).filter(~F.col("departure_time").eqNullSafe(F.col("_prev"))) \
-        .select(*CHANGE_COLUMNS)
+    cond = [rows[k].eqNullSafe(carry[f"_c_{k}"]) for k in _KEY] + [rows["_bucket"] == carry["_c_bucket"]]
+    return rows.join(carry, cond, "left")
 
 
 LOG_SCHEMA = T.StructType([
@@ -110,6 +119,8 @@ LOG_SCHEMA = T.StructType([
     T.StructField("copy", T.IntegerType()),
     T.StructField("emit", T.BooleanType()),
     T.StructField("seq", T.LongType()),
+    T.StructField("hour", T.LongType()),
+    T.StructField("last_departure_time", T.LongType()),
 ])
 
 _STATE = T.StructType([
@@ -154,7 +165,7 @@ def _changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterato
             "id": _none(rec.id), "dep": None if dep is None else int(dep),
             "timestamp": _none(rec.timestamp), "stop": _none(rec.global_stop_id),
             "route": _none(rec.global_route_id), "trip": _none(rec.trip_search_key),
-            "emit": False, "new": True,
+            "emit": False,
         }
         for f in ("instant", "consumed"):
             if row[f] is not None:
@@ -164,20 +175,20 @@ def _changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterato
         if s is not None:
             sched_max = int(s) if sched_max is None else max(sched_max, int(s))
     history.sort(key=_sort_key)
-    seq += 1
+    seq = max(seq + 1, arrived_ms)  # rises even where an expired hour starts afresh
     out = []
     copies: dict[tuple, int] = {}
     prev = None
-    for r in history:
+    last = history[-1]["dep"]
+    for place, r in enumerate(history):
         identity = tuple(r[f] for f in _FIELDS)
         r["copy"] = copies.get(identity, 0)
         copies[identity] = r["copy"] + 1
-        verdict = r["dep"] != prev
+        verdict = r["dep"] != prev if place else None
         prev = r["dep"]
-        is_new = r.pop("new", False)
-        if verdict != r["emit"] or (is_new and verdict):
+        if verdict != r["emit"]:
             out.append((r["id"], r["timestamp"], r["stop"], r["route"], r["trip"], r["dep"],
-                        r["consumed"], r["copy"], verdict, seq))
+                        r["consumed"], r["copy"], verdict, seq, key[-1], last))
         r["emit"] = verdict
     if sched_max is not None:
         expire_ms = max(int(expire_ms or 0), sched_max * 1000 + STATE_TTL_MS)
@@ -186,8 +197,9 @@ def _changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterato
     state.setTimeoutTimestamp(int(expire_ms))
     if out:
         frame = pd.DataFrame(out, columns=list(LOG_SCHEMA.names))
-        frame["departure_time"] = frame["departure_time"].astype("Int64")
-        frame["consumed_us"] = frame["consumed_us"].astype("Int64")
+        for column in ("departure_time", "consumed_us", "last_departure_time"):
+            frame[column] = frame[column].astype("Int64")
+        frame["emit"] = frame["emit"].astype("boolean")
         yield frame
 
 
@@ -200,16 +212,20 @@ def prediction_change_log(events: DataFrame) -> DataFrame:
         _micros(F.col("consumed_at")).alias("consumed_us"),
         F.current_timestamp().alias("_arrived"),
         F.unix_millis(F.current_timestamp()).alias("arrived_ms")).withWatermark("_arrived", "0 seconds")
-    return e.groupBy("global_stop_id", "trip_search_key").applyInPandasWithState(
+    e = e.withColumn("hour", _bucket(F.col("instant_us"), F.col("consumed_us")))
+    return e.groupBy(*_KEY, "hour").applyInPandasWithState(
         _changes, LOG_SCHEMA, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
 def changes_from_log(log: DataFrame) -> DataFrame:
-    """Messages whose latest log record is an emit, as unchanged input rows."""
+    """Messages that the latest log records let pass, as unchanged input rows."""
+    log = log.withColumnRenamed("hour", "_bucket")
     identity = ["id", "timestamp", "global_stop_id", "global_route_id", "trip_search_key",
-                "departure_time", "consumed_us", "copy"]
+                "departure_time", "consumed_us", "copy", "_bucket"]
     latest = log.groupBy(*identity).agg(F.max_by("emit", "seq").alias("emit"))
-    return latest.filter("emit").select(
+    hours = log.groupBy(*_KEY, "_bucket").agg(F.max_by("last_departure_time", "seq").alias("_last"))
+    differs = ~F.col("departure_time").eqNullSafe(F.col("_carry"))
+    return _with_carry(latest, hours).filter(F.coalesce("emit", differs)).select(
         "id", "timestamp", "global_stop_id", "global_route_id", "trip_search_key",
         "departure_time",
         F.timestamp_add("MICROSECOND", F.col("consumed_us"), epoch_ntz()).alias("consumed_at"))
