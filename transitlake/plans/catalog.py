@@ -12,6 +12,8 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitlake.operators import alert_impact as impact
+from transitlake.operators import fleet
 from transitlake.operators import forecast as fc
 from transitlake.operators import live_reports as lr
 from transitlake.operators import mart_reports as mr
@@ -352,12 +354,21 @@ def nearest_interchange(spark, folder):
     return jobs.nearest_interchange_job(spark, folder, new_run_folder(spark, "nearest-interchange"))
 
 
+def fleet_requirement(spark, folder):
+    t = staged_timetable(spark, folder, AS_OF)
+    return fleet.fleet_requirement(t.stop_times, t.trips, service_dates(spark, folder))
+
+
 # --- snapshots ---------------------------------------------------------------
 
 def _files(spark, folder):
     return read_table(spark, folder, "snapshot_files")
 
 
+def alert_impact(spark, folder):
+    return impact.alert_impact(snap.flatten_alerts(_files(spark, folder)), staged_live(spark, folder))
+
+
 def land_snapshots(spark, folder):
     return jobs.land_snapshots_job(spark, folder, new_run_folder(spark, "land-snapshots"))
 
