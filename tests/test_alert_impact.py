@@ -45,3 +45,12 @@ def test_equals_a_plain_search(spark):
         expected[route, title, created] = tuple(row)
     got = alert_impact(spark.createDataFrame(alerts, ALERTS), spark.createDataFrame(departures, DEPARTURES)).collect()
     assert {tuple(r)[:3]: tuple(r)[3:] for r in got} == expected and len(got) == len(expected)
+
+
+def test_long_alerts_are_not_spread_over_their_hours(spark):
+    at = lambda days: START + _dt.timedelta(days=days)
+    alerts = [("r", f"a{i}", at(-20_000), at(20_000 + i)) for i in range(50)]
+    base = int((START - EPOCH).total_seconds())
+    found = alert_impact(spark.createDataFrame(alerts, ALERTS), spark.createDataFrame([("r", base, 60), ("r", base + 1, 120)], DEPARTURES))
+    assert {(r.departures, r.avg_delay_seconds, r.usual_departures) for r in found.collect()} == {(2, 90.0, 2)}
+    assert "sequence(" not in found._jdf.queryExecution().optimizedPlan().toString()

@@ -1,19 +1,21 @@
 """What service alerts cost riders: delays while an alert was shown, against the same hours a week earlier.
 
-Alerts can last for weeks and overlap, so no alert is joined with all its
-departures.  Delays are summed per route and second, then per route and hour.
-An alert adds up whole hours and looks at seconds only in its first and last.
+Alerts can last for weeks and overlap, so no alert is joined with its
+departures or its hours.  Delays are added up along the time of each route, and
+an alert takes the difference of these sums between its last second and the one
+before its first.  The sums run within a route and day; what all days before
+add comes from one row per route and day, so no task holds a whole route.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlake.functions.time import ts_to_epoch
 
-HOUR = 3600
-WEEK = 7 * 24 * HOUR
+DAY = 24 * 3600
+WEEK = 7 * DAY
 
 
 def alert_impact(alerts: DataFrame, departures: DataFrame) -> DataFrame:
@@ -26,24 +28,24 @@ def alert_impact(alerts: DataFrame, departures: DataFrame) -> DataFrame:
     seen = (alerts.where(F.col("route_id").isNotNull() & F.col("created_at").isNotNull())
             .groupBy(*key[:3]).agg(F.max("fetch_timestamp").alias("last_seen_at"))
             .where(F.col("last_seen_at") >= F.col("created_at")))
-    span = lambda earlier: F.struct(F.lit(earlier > 0).alias("usual"), (ts_to_epoch("created_at") - earlier).alias("first"),
-                                    (ts_to_epoch("last_seen_at") - earlier).alias("last"))
-    spans = seen.select(*key, F.inline(F.array(span(0), span(WEEK))))
-    hour = lambda second: F.floor(F.col(second) / HOUR)
-    hours = spans.select("*", F.explode(F.sequence(hour("first"), hour("last"))).alias("hour"))
-    is_whole = (F.col("hour") * HOUR >= F.col("first")) & (F.col("hour") * HOUR + HOUR - 1 <= F.col("last"))
-
-    seconds = (departures.where(F.col("delay_seconds").isNotNull() & F.col("scheduled_departure_time").isNotNull())
-               .groupBy("route_id", hour("scheduled_departure_time").alias("hour"), F.col("scheduled_departure_time").alias("at"))
-               .agg(F.count("*").alias("n"), F.sum("delay_seconds").alias("delay")))
-    hourly = seconds.groupBy("route_id", "hour").agg(F.sum("n").alias("n"), F.sum("delay").alias("delay"))
-    columns = [*key, "usual", "n", "delay"]
-    parts = (hours.where(is_whole).join(hourly, ["route_id", "hour"]).select(*columns)
-             .unionByName(hours.where(~is_whole).join(seconds, ["route_id", "hour"])
-                          .where(F.col("at").between(F.col("first"), F.col("last"))).select(*columns))
-             .unionByName(spans.select(*key, "usual", F.lit(0).cast("long").alias("n"), F.lit(0).cast("long").alias("delay"))))
-    total = lambda column, usual: F.sum(F.when(F.col("usual") == usual, F.col(column)))
+    first, last = ts_to_epoch("created_at"), ts_to_epoch("last_seen_at")
+    edge = lambda usual, at, sign: F.struct(F.lit(usual).alias("usual"), at.alias("at"), F.lit(sign).alias("sign"))
+    edges = seen.select(*key, F.inline(F.array(edge(False, first - 1, -1), edge(False, last, 1),
+                                               edge(True, first - 1 - WEEK, -1), edge(True, last - WEEK, 1))))
+
+    delays = (departures.where(F.col("delay_seconds").isNotNull() & F.col("scheduled_departure_time").isNotNull() & F.col("route_id").isNotNull())
+              .select("route_id", F.col("scheduled_departure_time").alias("at"), F.lit(1).alias("n"), F.col("delay_seconds").alias("delay")))
+    times = delays.unionByName(edges, allowMissingColumns=True).withColumn("day", F.floor(F.col("at") / DAY))
+    # Departures of the same second are peers, so a sum up to an edge holds all of its second.
+    in_day = Window.partitionBy("route_id", "day").orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    before = Window.partitionBy("route_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    sums = lambda window, ending: [F.coalesce(F.sum(c).over(window), F.lit(0)).alias(c + ending) for c in ("n", "delay")]
+    days = (times.groupBy("route_id", "day").agg(F.sum("n").alias("n"), F.sum("delay").alias("delay"))
+            .select("route_id", "day", *sums(before, "_before")))
+    reached = times.select("*", *sums(in_day, "_in_day")).where(F.col("sign").isNotNull()).join(days, ["route_id", "day"])
+
+    total = lambda c, usual: F.sum(F.when(F.col("usual") == usual, F.col("sign") * (F.col(f"{c}_before") + F.col(f"{c}_in_day"))))
     mean = lambda usual: F.try_divide(total("delay", usual).cast("double"), total("n", usual).cast("double"))
-    return parts.groupBy(*key).agg(
+    return reached.groupBy(*key).agg(
         total("n", False).alias("departures"), mean(False).alias("avg_delay_seconds"), total("n", True).alias("usual_departures"),
         mean(True).alias("usual_delay_seconds"), (mean(False) - mean(True)).alias("extra_delay_seconds"))
