@@ -241,3 +241,17 @@ def test_refresh_moves_events_and_sees_unscheduled_predecessors(spark, scratch):
     expected = marts.reliability_metrics(stage_live_departures(live_df(spark, [*first, moved])))
     got = refresh.read_mart(spark, scratch, "reliability").select(*expected.columns)
     assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+
+
+def test_many_keys_share_a_state(spark, scratch):
+    rows = [live_row(f"k{i}", BASE_EPOCH, 0, trip=f"t{i}", consumed=_dt.datetime(2026, 3, 2, 8), timestamp="2026-03-02T08:00:00") for i in range(500)]
+    place = live_df(spark, rows[:1]).columns.index("departure_time")
+    rows = [(*r[:place], None if i % 3 else 2**60 + i, *r[place + 1:]) for i, r in enumerate(rows)]  # large numbers stay exact beside NULLs
+    src = os.path.join(scratch, "landing")
+    live_df(spark, rows).coalesce(1).write.parquet(src)
+    stream = spark.readStream.schema(LIVE_DDL).parquet(src)
+    query = changes.write_change_log(stream, os.path.join(scratch, "out"), os.path.join(scratch, "ckpt"))
+    states = max(s["numRowsTotal"] for p in query.recentProgress for s in p["stateOperators"])
+    assert 0 < states <= changes.KEY_GROUPS
+    got = changes.changes_from_log(spark.read.parquet(os.path.join(scratch, "out")))
+    assert sorted(got.collect()) == sorted(changes.prediction_changes_batch(live_df(spark, rows)).collect()) and got.count() == 167

@@ -8,33 +8,36 @@ ordered by the instant in ``timestamp``, then ``consumed_at``, then ``id``.
 Batch form: a ``lag`` over that ordering, cut into hours per key so that a
 very large key is spread over many tasks.
 
-Streaming form: ``applyInPandasWithState`` keeps, per key and hour, the
-sorted messages seen so far with their current verdict, so that a very large
-key is spread over many small states.  A message that arrives late (ordered
+Streaming form: ``applyInPandasWithState`` keeps, per hour and group of keys,
+the sorted messages seen so far with their current verdict.  Keys mostly have
+few messages, so many share a state and are worked out together, while a very
+large key is spread over its hours.  A message that arrives late (ordered
 before messages already seen) is inserted in place and the verdicts of its
 hour are recomputed; messages whose verdict changes are written to an
 append-only log as emit or retract records with a rising sequence number.
-Each record also carries the hour's last prediction.  The first message of an
-hour has no verdict of its own (``emit`` is NULL): whoever reads the log
+Each record also carries the hour's last prediction.  The first message of a
+key's hour has no verdict of its own (``emit`` is NULL): whoever reads the log
 compares it with the last prediction of the key's previous hour, which late
 messages may still change.  The filter's result (``changes_from_log``) is the
 latest record of each message, so read; it equals the batch result whatever
 the micro-batch boundaries or restarts.  No watermark is used, so no late
 message is dropped by lateness.  State expiry runs on an event-time timeout
 over each micro-batch's arrival time (a watermark on the batch clock, which
-no row of the current batch is ever behind): an hour of a key expires once the
-stream clock has passed both a day after its latest scheduled departure and a
-day after its last message, and a message for an expired hour starts the hour
-afresh.  Because the clock only advances with data, a run over everything
+no row of the current batch is ever behind): an hour of a group of keys expires
+once the stream clock has passed both a day after its latest scheduled
+departure and a day after its last message, and a message for an expired hour
+starts the hour afresh.  Because the clock only advances with data, a run over everything
 available (``availableNow``) ends once the input is consumed.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -124,96 +127,88 @@ LOG_SCHEMA = T.StructType([
 ])
 
 _STATE = T.StructType([
-    T.StructField("history", T.StringType()),
+    T.StructField("history", T.BinaryType()),
     T.StructField("seq", T.LongType()),
     T.StructField("expire_ms", T.LongType()),
 ])
 
-_FIELDS = ("instant", "consumed", "id", "dep", "timestamp", "stop", "route", "trip")
+#: Keys are dealt into this many groups, each with one state per hour.
+KEY_GROUPS = 16
 
+# What makes a message, in the order in which messages are sorted.
+_MESSAGE = pa.schema([
+    ("global_stop_id", pa.string()), ("trip_search_key", pa.string()), ("instant_us", pa.int64()), ("consumed_us", pa.int64()),
+    ("id", pa.string()), ("departure_time", pa.int64()), ("timestamp", pa.string()), ("global_route_id", pa.string())])
 
-def _none(v):
-    if v is None:
-        return None
-    if not isinstance(v, str) and pd.isna(v):
-        return None
-    return v
+# Verdicts as stored; a key's first message of an hour has none of its own.
+_HELD_BACK, _PASSED, _FIRST = 0, 1, 2
 
 
-def _sort_key(r):
-    def part(v):
-        return (0, 0) if v is None else (1, v)
-    return (part(r["instant"]), part(r["consumed"]), part(r["id"]), part(r["dep"]))
+def _differs(rows: pa.Table, columns: Sequence[str]) -> np.ndarray:
+    """Whether each row differs from the one before in some of the columns, NULL equal to NULL; the first one does."""
+    out = np.zeros(len(rows), dtype=bool)
+    out[:1] = True
+    for c in columns:
+        codes = rows[c].combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
+        out[1:] |= codes[1:] != codes[:-1]
+    return out
+
+
+def _stored(history: pa.Table) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, history.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_table(history)
+    return sink.getvalue().to_pybytes()
 
 
 def _changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     if state.hasTimedOut:
         state.remove()
         return
+    came = pd.concat(list(batches), ignore_index=True)
+    # Numbers come as text, since pandas would round those of a column with NULLs.
+    rows = pa.table([pa.array(came[f.name], pa.string(), from_pandas=True).cast(f.type) for f in _MESSAGE], schema=_MESSAGE)
+    rows = rows.append_column("copy", pa.array(np.full(len(rows), np.iinfo(np.int32).max, dtype=np.int32)))
+    rows = rows.append_column("verdict", pa.array(np.full(len(rows), _HELD_BACK, dtype=np.int8)))
+    seq = expire_ms = 0
     if state.exists:
-        history_text, seq, expire_ms = state.get
-        history = json.loads(history_text)
-    else:
-        history, seq, expire_ms = [], 0, 0
-    pdf = pd.concat(list(batches), ignore_index=True)
-    sched_max = None
-    arrived_ms = int(pdf["arrived_ms"].max())
-    for rec in pdf.itertuples(index=False):
-        dep = _none(rec.departure_time)
-        row = {
-            "instant": _none(rec.instant_us), "consumed": _none(rec.consumed_us),
-            "id": _none(rec.id), "dep": None if dep is None else int(dep),
-            "timestamp": _none(rec.timestamp), "stop": _none(rec.global_stop_id),
-            "route": _none(rec.global_route_id), "trip": _none(rec.trip_search_key),
-            "emit": False,
-        }
-        for f in ("instant", "consumed"):
-            if row[f] is not None:
-                row[f] = int(row[f])
-        history.append(row)
-        s = _none(rec.scheduled_departure_time)
-        if s is not None:
-            sched_max = int(s) if sched_max is None else max(sched_max, int(s))
-    history.sort(key=_sort_key)
+        stored, seq, expire_ms = state.get
+        rows = pa.concat_tables([pa.ipc.open_stream(bytes(stored)).read_all(), rows])
+
+    order = pc.sort_indices(rows, sort_keys=[(c, "ascending") for c in (*_MESSAGE.names, "copy")], null_placement="at_start")
+    rows = rows.take(order)
+    place = np.arange(len(rows))
+    first = _differs(rows, _KEY)
+    verdict = np.where(first, _FIRST, np.where(_differs(rows, ["departure_time"]), _PASSED, _HELD_BACK)).astype(np.int8)
+    copy = (place - np.maximum.accumulate(np.where(_differs(rows, _MESSAGE.names), place, 0))).astype(np.int32)
+    last_of_key = np.append(np.flatnonzero(first)[1:], len(rows)) - 1
+    changed = np.flatnonzero(verdict != rows["verdict"].to_numpy())
+    rows = rows.select(_MESSAGE.names).append_column("copy", pa.array(copy)).append_column("verdict", pa.array(verdict))
+
+    arrived_ms = int(came["arrived_ms"].max())
     seq = max(seq + 1, arrived_ms)  # rises even where an expired hour starts afresh
-    out = []
-    copies: dict[tuple, int] = {}
-    prev = None
-    last = history[-1]["dep"]
-    for place, r in enumerate(history):
-        identity = tuple(r[f] for f in _FIELDS)
-        r["copy"] = copies.get(identity, 0)
-        copies[identity] = r["copy"] + 1
-        verdict = r["dep"] != prev if place else None
-        prev = r["dep"]
-        if verdict != r["emit"]:
-            out.append((r["id"], r["timestamp"], r["stop"], r["route"], r["trip"], r["dep"],
-                        r["consumed"], r["copy"], verdict, seq, key[-1], last))
-        r["emit"] = verdict
-    if sched_max is not None:
-        expire_ms = max(int(expire_ms or 0), sched_max * 1000 + STATE_TTL_MS)
-    expire_ms = max(int(expire_ms or 0), arrived_ms + STATE_TTL_MS)
-    state.update((json.dumps(history), seq, int(expire_ms)))
-    state.setTimeoutTimestamp(int(expire_ms))
-    if out:
-        frame = pd.DataFrame(out, columns=list(LOG_SCHEMA.names))
-        for column in ("departure_time", "consumed_us", "last_departure_time"):
-            frame[column] = frame[column].astype("Int64")
-        frame["emit"] = frame["emit"].astype("boolean")
-        yield frame
+    expire_ms = max(expire_ms, arrived_ms + STATE_TTL_MS)
+    scheduled = came["scheduled_departure_time"].max()
+    if not pd.isna(scheduled):
+        expire_ms = max(expire_ms, int(scheduled) * 1000 + STATE_TTL_MS)
+    state.update((_stored(rows), seq, expire_ms))
+    state.setTimeoutTimestamp(expire_ms)
+    if len(changed):
+        log = rows.take(changed).append_column("emit", pa.array(verdict[changed] == _PASSED, mask=verdict[changed] == _FIRST))
+        log = log.append_column("last_departure_time", rows["departure_time"].take(last_of_key[np.cumsum(first) - 1][changed]))
+        frame = log.to_pandas(types_mapper={pa.int64(): pd.Int64Dtype(), pa.bool_(): pd.BooleanDtype()}.get)
+        yield frame.assign(seq=seq, hour=key[-1])[LOG_SCHEMA.names]
 
 
 def prediction_change_log(events: DataFrame) -> DataFrame:
     """Streaming emit/retract log of the change filter over landed messages."""
     ship_package(events.sparkSession)
-    e = _ordered(events).select(
-        *CHANGE_COLUMNS, "scheduled_departure_time",
-        _micros(F.col("_instant")).alias("instant_us"),
-        _micros(F.col("consumed_at")).alias("consumed_us"),
+    e = _ordered(events).withColumns({"instant_us": _micros(F.col("_instant")), "consumed_us": _micros(F.col("consumed_at"))}).select(
+        *(F.col(c).cast("string").alias(c) for c in _MESSAGE.names), "scheduled_departure_time",
+        F.pmod(F.xxhash64(*_KEY), F.lit(KEY_GROUPS)).alias("keys"), _bucket(F.col("instant_us"), F.col("consumed_us")).alias("hour"),
         F.current_timestamp().alias("_arrived"),
         F.unix_millis(F.current_timestamp()).alias("arrived_ms")).withWatermark("_arrived", "0 seconds")
-    e = e.withColumn("hour", _bucket(F.col("instant_us"), F.col("consumed_us")))
-    return e.groupBy(*_KEY, "hour").applyInPandasWithState(
+    return e.groupBy("keys", "hour").applyInPandasWithState(
         _changes, LOG_SCHEMA, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
 
 
