@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from transitlake.operators import marts
 from transitlake.operators.live import stage_live_departures
+from transitlake.plans import jobs
 from transitlake.streaming import changes, codec, landing, refresh
 
 from rows import BASE_EPOCH, LIVE_DDL, live_df, live_row
@@ -255,3 +256,16 @@ def test_many_keys_share_a_state(spark, scratch):
     assert 0 < states <= changes.KEY_GROUPS
     got = changes.changes_from_log(spark.read.parquet(os.path.join(scratch, "out")))
     assert sorted(got.collect()) == sorted(changes.prediction_changes_batch(live_df(spark, rows)).collect()) and got.count() == 167
+
+
+def test_landing_splits_messages_of_one_instant(spark, scratch):
+    rows = [live_row(f"m{i}", BASE_EPOCH, 0, consumed=_dt.datetime(2026, 3, 2, 8)) for i in range(400)]
+    landed = live_df(spark, rows)
+    stream = jobs.landing_stream(landed, os.path.join(scratch, "landing"), batches=2)
+    files = spark.read.parquet(os.path.join(scratch, "landing")).groupBy(F.input_file_name()).count().collect()
+    assert len(files) >= int(spark.conf.get("spark.sql.shuffle.partitions")) and max(r["count"] for r in files) < 200
+    sizes = []
+    query = stream.writeStream.trigger(availableNow=True).option("checkpointLocation", os.path.join(scratch, "ckpt")) \
+        .foreachBatch(lambda batch, number: sizes.append(batch.count())).start()
+    query.awaitTermination()
+    assert len(sizes) == 2 and sum(sizes) == 400
