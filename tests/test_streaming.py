@@ -269,3 +269,14 @@ def test_landing_splits_messages_of_one_instant(spark, scratch):
         .foreachBatch(lambda batch, number: sizes.append(batch.count())).start()
     query.awaitTermination()
     assert len(sizes) == 2 and sum(sizes) == 400
+
+
+def test_revenue_follows_from_the_stored_hours(spark, scratch, monkeypatch):
+    plans, revenue = [], marts.revenue_metrics
+    monkeypatch.setattr(marts, "revenue_metrics", lambda hours: plans.append(hours._jdf.queryExecution().optimizedPlan().toString()) or revenue(hours))
+    rows = [live_row(f"v{i}", BASE_EPOCH + 600 * i, 400 * (i % 2)) for i in range(300)]
+    for number in range(2):
+        refresh.refresh_batch(spark, live_df(spark, rows[number::2]), scratch, number)
+    assert len(plans) == 2 and not any("Window" in p for p in plans)  # headways are worked out once
+    expected = revenue(marts.reliability_metrics(stage_live_departures(live_df(spark, rows))))
+    assert sorted(refresh.read_mart(spark, scratch, "revenue").select(*expected.columns).collect()) == sorted(expected.collect())

@@ -21,10 +21,10 @@ from __future__ import annotations
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.functions.time import epoch_date
+from transitlake.functions.time import epoch_date, epoch_day_zero
 from transitlake.operators import marts
 from transitlake.operators.live import LIVE_VERSION_ORDER, STAGED_LIVE_COLUMNS, rename_landed
 from transitlake.sources.partitioned import DailyTable
@@ -35,26 +35,29 @@ MART_NAMES = ("reliability", "demand", "crowding", "revenue")
 MARKER = "_date_marker"
 
 
-def _scheduled(df: DataFrame) -> DataFrame:
-    return df.select(epoch_date("scheduled_departure_time").alias("date")).distinct()
+def _scheduled() -> Column:
+    """The day a departure is scheduled for, in days since 1970."""
+    return F.unix_date(epoch_date("scheduled_departure_time"))
 
 
-def _actual(df: DataFrame, *shifts: int) -> DataFrame:
-    """The days on which rows actually left, each moved by some days."""
-    left = df.filter(F.col("actual_departure_time") > 0).select(epoch_date("actual_departure_time").alias("day")).distinct()
-    return left.select(F.explode(F.array(*(F.date_add("day", n) for n in shifts))).alias("day")).distinct()
+def _left() -> Column:
+    """The day on which it actually left; NULL if it did not."""
+    return F.when(F.col("actual_departure_time") > 0, F.unix_date(epoch_date("actual_departure_time")))
 
 
-def _left_on(df: DataFrame, days: DataFrame) -> DataFrame:
+def _left_on(df: DataFrame, days: set[int]) -> DataFrame:
     """Rows that actually left on one of the days.
 
-    The days are few, so they also go into the scan as ranges, which skip most files of other dates.
+    The days are few, so they go into the scan as ranges, which skip most files of other dates.
     """
-    epochs = [int(r[0]) for r in days.select(F.unix_date("day") * 86400).collect()]
-    ranges = [F.col("actual_departure_time").between(e, e + 86399) for e in epochs]
+    ranges = [F.col("actual_departure_time").between(d * 86400, d * 86400 + 86399) for d in sorted(days)]
     return df.where(reduce(or_, ranges, F.lit(False)))
 
 
+def _partitions(table: DailyTable, dates: DataFrame) -> list[str]:
+    return table.rows.partitions_of(dates.select((F.unix_date("date") * 86400).alias("scheduled_departure_time")))
+
+
 def staged_table(spark: SparkSession, root: str) -> DailyTable:
     """The staged departures, one row per id, by scheduled date."""
     return DailyTable(spark, f"{root.rstrip('/')}/staged_live", "id", LIVE_VERSION_ORDER, epoch_date("scheduled_departure_time"))
@@ -67,33 +70,41 @@ def refresh_batch(spark: SparkSession, batch: DataFrame, root: str, batch_id: in
     rows = rename_landed(batch).select(*STAGED_LIVE_COLUMNS)
     if rows.isEmpty():
         return
-    touched = table.touched_days(rows)
-    old, stored = table.read(touched), table.read()
-    changed = rows if old is None else rows.unionByName(old.join(rows.select("id").distinct(), "id", "left_semi"))
+    older, stored = table.older(rows), table.read()
+    as_dates = lambda days: spark.createDataFrame([(d,) for d in days], "day int").coalesce(1).select(F.date_add(epoch_day_zero(), F.col("day")).alias("date"))
+    changed = (rows if older is None else rows.unionByName(older)).select(_scheduled().alias("date"), _left().alias("day")).distinct().collect()
+    touched = {r.date for r in changed}
+    near = {r.day + n for r in changed if r.day is not None for n in (0, 1)}
     every = rows if stored is None else rows.unionByName(stored)
-    affected = _scheduled(changed).union(_scheduled(_left_on(every, _actual(changed, 0, 1))))
+    dates = touched | {r.date for r in _left_on(every, near).select(_scheduled().alias("date")).distinct().collect()}
     saved = read_current(spark, f"{root}/affected/{batch_id}")
-    affected = write_version((affected if saved is None else affected.union(saved)).distinct(),
-                             f"{root}/affected/{batch_id}")
-    table.merge(rows, touched)
+    affected = as_dates(dates)
+    affected = write_version((affected if saved is None else affected.union(saved)).distinct(), f"{root}/affected/{batch_id}")
+    table.merge(rows, _partitions(table, as_dates(touched)))
 
-    scope = table.read(table.rows.partitions_of(affected.select((F.unix_date("date") * 86400).alias("scheduled_departure_time"))))
+    inside = _partitions(table, affected)
+    scope, others = table.read(inside), table.read(set(table.rows.folders()) - set(inside))
     scope = table.read().limit(0) if scope is None else scope
-    context = scope.union(_left_on(table.read(), _actual(scope, -1, 0))).distinct()
+    context = scope
+    if others is not None:
+        days = {r.day + n for r in scope.select(_left().alias("day")).distinct().collect() if r.day is not None for n in (-1, 0)}
+        context = scope.unionByName(_left_on(others, days))
     rel = marts.reliability_metrics(context)
     rel = rel.join(affected.withColumnRenamed("date", "_on"), F.col("date").eqNullSafe(F.col("_on")), "left_semi")
-    outputs = {
-        "reliability": rel,
-        "demand": marts.demand_metrics(scope),
-        "crowding": marts.crowding_metrics(scope),
-        "revenue": marts.revenue_metrics(rel),
-    }
     markers = affected.withColumn(MARKER, F.lit(True))
-    for name, df in outputs.items():
+
+    def write(name: str, df: DataFrame) -> None:
         (df.withColumn(MARKER, F.lit(False)).unionByName(markers, allowMissingColumns=True)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("date").parquet(f"{root}/{name}"))
 
+    write("reliability", rel)
+    # Revenue follows from the hours just written, which are not worked out twice.
+    written = read_mart(spark, root, "reliability").withColumn("date", F.col("date").cast("date"))
+    write("revenue", marts.revenue_metrics(written.join(affected, "date", "left_semi")))
+    write("demand", marts.demand_metrics(scope))
+    write("crowding", marts.crowding_metrics(scope))
+
 
 def refresh_marts(stream: DataFrame, root: str, checkpoint: str, available_now: bool = True):
     """Start the refresh query over a stream of landed messages."""
