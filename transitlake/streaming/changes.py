@@ -135,7 +135,7 @@ _STATE = T.StructType([
 #: Keys are dealt into this many groups, each with one state per hour.
 KEY_GROUPS = 16
 
-# What makes a message, in the order in which messages are sorted.
+# What makes a message.  They are sorted by all but the last two columns; of equal ones the first to come is first.
 _MESSAGE = pa.schema([
     ("global_stop_id", pa.string()), ("trip_search_key", pa.string()), ("instant_us", pa.int64()), ("consumed_us", pa.int64()),
     ("id", pa.string()), ("departure_time", pa.int64()), ("timestamp", pa.string()), ("global_route_id", pa.string())])
@@ -154,6 +154,19 @@ def _differs(rows: pa.Table, columns: Sequence[str]) -> np.ndarray:
     return out
 
 
+def _sorted(rows: pa.Table, columns: Sequence[str]) -> np.ndarray:
+    """Places of the rows in the order of some columns, NULLs first; equal rows keep their order."""
+    return pc.sort_indices(rows, sort_keys=[(c, "ascending") for c in columns], null_placement="at_start").to_numpy()
+
+
+def _copies(rows: pa.Table) -> np.ndarray:
+    """How many exact copies of each message came before it."""
+    order, place = _sorted(rows, _MESSAGE.names), np.arange(len(rows))
+    copies = np.empty(len(rows), dtype=np.int32)
+    copies[order] = place - np.maximum.accumulate(np.where(_differs(rows.take(order), _MESSAGE.names), place, 0))
+    return copies
+
+
 def _stored(history: pa.Table) -> bytes:
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, history.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
@@ -168,22 +181,18 @@ def _changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterato
     came = pd.concat(list(batches), ignore_index=True)
     # Numbers come as text, since pandas would round those of a column with NULLs.
     rows = pa.table([pa.array(came[f.name], pa.string(), from_pandas=True).cast(f.type) for f in _MESSAGE], schema=_MESSAGE)
-    rows = rows.append_column("copy", pa.array(np.full(len(rows), np.iinfo(np.int32).max, dtype=np.int32)))
     rows = rows.append_column("verdict", pa.array(np.full(len(rows), _HELD_BACK, dtype=np.int8)))
     seq = expire_ms = 0
     if state.exists:
         stored, seq, expire_ms = state.get
         rows = pa.concat_tables([pa.ipc.open_stream(bytes(stored)).read_all(), rows])
 
-    order = pc.sort_indices(rows, sort_keys=[(c, "ascending") for c in (*_MESSAGE.names, "copy")], null_placement="at_start")
-    rows = rows.take(order)
-    place = np.arange(len(rows))
+    rows = rows.take(_sorted(rows, _MESSAGE.names[:-2]))
     first = _differs(rows, _KEY)
     verdict = np.where(first, _FIRST, np.where(_differs(rows, ["departure_time"]), _PASSED, _HELD_BACK)).astype(np.int8)
-    copy = (place - np.maximum.accumulate(np.where(_differs(rows, _MESSAGE.names), place, 0))).astype(np.int32)
     last_of_key = np.append(np.flatnonzero(first)[1:], len(rows)) - 1
     changed = np.flatnonzero(verdict != rows["verdict"].to_numpy())
-    rows = rows.select(_MESSAGE.names).append_column("copy", pa.array(copy)).append_column("verdict", pa.array(verdict))
+    rows = rows.select(_MESSAGE.names).append_column("verdict", pa.array(verdict))
 
     arrived_ms = int(came["arrived_ms"].max())
     seq = max(seq + 1, arrived_ms)  # rises even where an expired hour starts afresh
@@ -194,7 +203,8 @@ def _changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterato
     state.update((_stored(rows), seq, expire_ms))
     state.setTimeoutTimestamp(expire_ms)
     if len(changed):
-        log = rows.take(changed).append_column("emit", pa.array(verdict[changed] == _PASSED, mask=verdict[changed] == _FIRST))
+        log = rows.append_column("copy", pa.array(_copies(rows))).take(changed)
+        log = log.append_column("emit", pa.array(verdict[changed] == _PASSED, mask=verdict[changed] == _FIRST))
         log = log.append_column("last_departure_time", rows["departure_time"].take(last_of_key[np.cumsum(first) - 1][changed]))
         frame = log.to_pandas(types_mapper={pa.int64(): pd.Int64Dtype(), pa.bool_(): pd.BooleanDtype()}.get)
         yield frame.assign(seq=seq, hour=key[-1])[LOG_SCHEMA.names]
