@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from transitlake.llm import near_duplicates as grouping
 from transitlake.llm.near_duplicates import near_duplicates, shingle_set, without_near_duplicates
-from transitlake.llm.repeats import without_repeats
+from transitlake.llm.repeats import bucket_of, find_repeats, without_repeats
 
 SCHEMA = "doc_id long, text string"
 
@@ -77,6 +79,18 @@ def test_repeated_passages_equal_brute_force(workers):
     assert without_repeats(workers.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_rows_between_shards_and_documents_do_not_grow_with_the_documents(workers):
+    rng = random.Random(7)
+    passage = "".join(rng.choices("abcdefgh ", k=300))
+    rows = [(i * -100, passage + str(i)) for i in range(200)]
+    docs = workers.createDataFrame([(i, t, int(bucket_of(np.int64(i), 3))) for i, t in rows], "id long, text string, bucket long")
+    assert 0 < find_repeats(docs, 50, 3).count() <= 9  # a row for each shard and bucket, not for each document
+    rows += [(None, passage), (None, passage)]
+    got = without_repeats(workers.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: bytes(r.kept) for r in got if r.doc_id is not None} == brute_repeats(rows, 50)
+    assert [bytes(r.kept).decode() for r in got if r.doc_id is None] == [passage] * 2
+
+
 def test_blocks_of_a_large_band_lose_no_link(workers, monkeypatch):
     monkeypatch.setattr(grouping, "BLOCK", 3)
     words = [f"w{i}" for i in range(40)]
